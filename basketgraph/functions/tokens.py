@@ -32,7 +32,6 @@ ALIASES: dict[str, str] = {
     "Angular": "Angular/Angular.js",
 }
 
-_EMPTY_STRINGS = F.array().cast("array<string>")
 
 
 def _col(c: str | Column) -> Column:
@@ -46,7 +45,7 @@ def strip_whitespace(c: str | Column) -> Column:
 
 def split_cell(cell: str | Column, delimiter: str = DELIMITER) -> Column:
     """Split a cell into raw tokens; a null cell gives an empty array, never null."""
-    return F.coalesce(F.split(strip_whitespace(cell), delimiter), _EMPTY_STRINGS)
+    return F.coalesce(F.split(strip_whitespace(cell), delimiter), F.array().cast("array<string>"))
 
 
 def drop_non_answers(tokens: Column, sentinels: Iterable[str] = SENTINELS) -> Column:

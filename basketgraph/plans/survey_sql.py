@@ -145,10 +145,6 @@ SELECT e.*, CAST(e.total AS DOUBLE) / least(l.total, r.total) AS closeness
 FROM e JOIN items l ON l.name = e.src JOIN items r ON r.name = e.dst
 """
 
-VERTEX_NAME_CONFLICTS_SQL = VERTEX_TABLE_SQL.replace(
-    "FROM tokens GROUP BY name, type\n",
-    "FROM tokens GROUP BY name, type\n",
-)
 VERTEX_NAME_CONFLICTS_SQL = (
     "WITH v AS (" + VERTEX_TABLE_SQL + ")\n"
     """SELECT name, list_sort(list(type)) AS types, max(type) AS kept,
@@ -197,13 +193,6 @@ FROM e JOIN nt l ON l.name = e.src JOIN nt r ON r.name = e.dst
 """
 )
 
-DUPLICATE_RESPONDENTS_SQL = """
-WITH w AS (
-  SELECT 2017 AS year, Respondent, count(*) AS rows, count(DISTINCT hash(COLUMNS(*))) AS d
-  FROM wave_2017 GROUP BY Respondent)
-SELECT 1
-"""
-
 # Duplicate sheets per wave: rows per respondent, and distinct full rows among them.
 DUPLICATE_RESPONDENTS_SQL = """
 WITH r AS (
