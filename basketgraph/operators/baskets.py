@@ -125,6 +125,23 @@ def pairs(
     )
 
 
+def items_and_pairs(
+    baskets_df: DataFrame,
+    keys: Sequence[str] = ("Respondent", "year"),
+    items: str = "items",
+) -> DataFrame:
+    """Each basket item once with ``dst`` null, plus every pair of the basket.
+
+    One generator feeds both the item counts and the pair counts, so a single
+    aggregate over ``(src, dst)`` yields both from one scan of the baskets.
+    """
+    first = baskets_df.select(*keys, items, F.posexplode(items).alias("_i", "src"))
+    later = F.concat(
+        F.array(F.lit(None).cast("string")), F.slice(items, F.col("_i") + 2, F.size(items))
+    )
+    return first.select(*keys, "src", F.explode(later).alias("dst"))
+
+
 def self_pairs(
     responses: DataFrame,
     fields: Sequence[str] = FIELDS,

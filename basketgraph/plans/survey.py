@@ -93,14 +93,12 @@ def item_respondents(spark: SparkSession, folder: str) -> DataFrame:
 def survey_pair_closeness(spark: SparkSession, folder: str) -> DataFrame:
     """Pair counts per year, their total, and the overlap coefficient against item totals.
 
-    Baskets are derived once and shared by the pair and the item counts. The
-    item table has one row per distinct item, so the optimizer may broadcast it
-    when its measured size allows; no broadcast is forced.
+    Item and pair counts come from one generator and one aggregate, so the
+    waves are scanned and tokenized once. The item side has one row per
+    distinct item, so the optimizer may broadcast it when its measured size
+    allows; no broadcast is forced.
     """
-    bk = respondent_baskets(spark, folder)
-    edges = C.edge_counts(B.pairs(bk), SURVEY_YEARS, with_total=True)
-    items = C.basket_item_counts(bk, SURVEY_YEARS).select("name", "total")
-    return score_pairs(edges, items, "name")
+    return pair_closeness(read_harmonized(spark, folder), FIELDS, SURVEY_YEARS)
 
 
 def score_pairs(edges: DataFrame, items: DataFrame, item_col: str) -> DataFrame:
@@ -281,6 +279,7 @@ def pair_closeness(
     ``src, dst, y<period>..., total, closeness``.
     """
     bk = B.baskets(responses, fields, keys)
-    edges = C.edge_counts(B.pairs(bk, keys), periods, period_col, with_total=True)
-    items = C.basket_item_counts(bk, periods, period_col).select("name", "total")
+    both = C.edge_counts(B.items_and_pairs(bk, keys), periods, period_col, with_total=True)
+    edges = both.where(F.col("dst").isNotNull())
+    items = both.where(F.col("dst").isNull()).select(F.col("src").alias("name"), "total")
     return score_pairs(edges, items, "name")

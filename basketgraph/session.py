@@ -45,5 +45,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     A reliable checkpoint survives executor loss, unlike a local checkpoint.
     """
+    if getattr(df, "_basketgraph_checkpointed", False):
+        return df
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    out._basketgraph_checkpointed = True
+    return out
