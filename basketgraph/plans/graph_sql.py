@@ -153,3 +153,65 @@ FROM stored_edges GROUP BY src, dst HAVING count(*) > 1
 """
 
 GRAPH_CSV_EXPORT_SQL = "SELECT src, dst, y2017, y2018, y2019 FROM edge_batch"
+
+
+_RECURSIVE_CTE = PARSED_CTE.replace("WITH nodes", "WITH RECURSIVE nodes", 1)
+
+# Fewest-hop paths over ``adj`` from ``starts`` to ``targets`` (CTEs the caller
+# defines), at most 10 hops: distances first, then walks that follow them.
+_FEWEST_HOP_PATHS = """,
+bfs(id, level) AS (
+  SELECT id, 0 FROM starts
+  UNION
+  SELECT a.dst, b.level + 1 FROM bfs b JOIN adj a ON a.src = b.id WHERE b.level < 10),
+dist AS (SELECT id, min(level) AS d FROM bfs GROUP BY id),
+depth AS (SELECT min(d) AS d FROM dist WHERE id IN (SELECT id FROM targets)),
+walk(head, path, hops) AS (
+  SELECT id, id, 0 FROM starts
+  UNION ALL
+  SELECT a.dst, w.path || ' -> ' || a.dst, w.hops + 1
+  FROM walk w JOIN adj a ON a.src = w.head JOIN dist x ON x.id = a.dst AND x.d = w.hops + 1
+  WHERE w.hops < (SELECT d FROM depth))
+SELECT DISTINCT CAST(hops AS INTEGER) AS hops, path FROM walk
+WHERE head IN (SELECT id FROM targets) AND hops = (SELECT d FROM depth)
+"""
+
+GRAPH_EXPLORATION_SQL = _RECURSIVE_CTE + """,
+vid AS (SELECT DISTINCT id FROM vertices),
+adj AS (
+  SELECT DISTINCT src, dst FROM sym
+  WHERE src IN (SELECT id FROM vid) AND dst IN (SELECT id FROM vid)
+    AND NOT (src = 'Scala' AND dst = 'Sublime Text') AND NOT (src = 'Sublime Text' AND dst = 'Scala')),
+starts AS (SELECT DISTINCT id FROM vertices WHERE id = 'Scala'),
+targets AS (SELECT DISTINCT id FROM vertices WHERE id = 'Sublime Text' AND type = 'ide')
+""" + _FEWEST_HOP_PATHS
+
+DIRECTED_BFS_PATHS_SQL = _RECURSIVE_CTE + """,
+vid AS (SELECT DISTINCT id FROM vertices),
+adj AS (
+  SELECT DISTINCT src, dst FROM edges
+  WHERE src IN (SELECT id FROM vid) AND dst IN (SELECT id FROM vid)
+    AND NOT (src = 'Scala' AND dst = 'Sublime Text')),
+starts AS (SELECT DISTINCT id FROM vertices WHERE id = 'Scala'),
+targets AS (SELECT DISTINCT id FROM vertices WHERE id = 'Sublime Text' AND type = 'ide')
+""" + _FEWEST_HOP_PATHS
+
+# One shortest path, each vertex reached from its smallest predecessor. The
+# oracle bounds the search at 64 levels, far beyond these graphs' diameters.
+SHORTEST_PATH_SQL = _RECURSIVE_CTE + """,
+adj AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+bfs(id, level) AS (
+  SELECT DISTINCT src, 0 FROM adj WHERE src = 'Scala'
+  UNION
+  SELECT a.dst, b.level + 1 FROM bfs b JOIN adj a ON a.src = b.id WHERE b.level < 64),
+dist AS (SELECT id, min(level) AS d FROM bfs GROUP BY id),
+pred AS (
+  SELECT a.dst AS id, min(a.src) AS p
+  FROM adj a JOIN dist du ON du.id = a.src JOIN dist dv ON dv.id = a.dst AND dv.d = du.d + 1
+  GROUP BY a.dst),
+back(id, step) AS (
+  SELECT id, d FROM dist WHERE id = 'Sublime Text'
+  UNION ALL
+  SELECT p.p, b.step - 1 FROM back b JOIN pred p ON p.id = b.id WHERE b.step > 0)
+SELECT CAST(step AS INTEGER) AS step, id AS place, CAST(step AS DOUBLE) AS cost FROM back
+"""

@@ -46,6 +46,13 @@ CASES = [
     (graph_files.edge_endpoints, graph_sql.EDGE_ENDPOINTS_SQL),
     (graph_files.edge_quarantine, graph_sql.EDGE_QUARANTINE_SQL),
     (graph_files.parallel_edges, graph_sql.PARALLEL_EDGES_SQL),
+    (graph_files.graph_exploration, graph_sql.GRAPH_EXPLORATION_SQL),
+    (graph_files.directed_bfs_paths, graph_sql.DIRECTED_BFS_PATHS_SQL),
+    (graph_files.shortest_path, graph_sql.SHORTEST_PATH_SQL),
+    (orders.order_attribute_bfs, orders_sql.ORDER_ATTRIBUTE_BFS_SQL),
+    (orders.part_graph_bfs_levels, orders_sql.PART_GRAPH_BFS_LEVELS_SQL),
+    (orders.part_shortest_paths, orders_sql.PART_SHORTEST_PATHS_SQL),
+    (orders.part_path_steps, orders_sql.PART_PATH_STEPS_SQL),
 ]
 
 
