@@ -25,7 +25,7 @@ from basketgraph.operators import counting as C
 from basketgraph.operators import graph as G
 from basketgraph.operators.ordering import top_k
 from basketgraph.plans.survey import score_pairs
-from basketgraph.sources.tables import read_table
+from basketgraph.sources.tables import read_table, spread_small_input
 
 # Order years that form the periods of the order graphs.
 ORDER_YEARS: tuple[int, ...] = (1995, 1996, 1997)
@@ -57,7 +57,7 @@ def dated_orders(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_
 
 def order_lines(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_YEARS) -> DataFrame:
     """``order, year, part`` for every line item of a dated order."""
-    lines = read_table(spark, folder, "lineitem").select(
+    lines = spread_small_input(read_table(spark, folder, "lineitem")).select(
         F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")
     )
     return dated_orders(spark, folder, years).join(lines, "order")

@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketgraph.sources.tables import spread_small_input
+
 # Harmonized multi-select fields, in the order a sheet is read.
 FIELDS: tuple[str, ...] = ("language", "database", "platform", "ide", "framework", "os")
 
@@ -116,19 +118,6 @@ def read_waves(
     return {s.year: spark.read.parquet(f"{folder}/{wave_table_name(s.year)}.parquet") for s in specs}
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer files than the cluster has slots.
-
-    Tokenizing and pair generation are CPU-heavy and run where the rows are
-    read; a handful of unsplittable files would leave most cores idle. With
-    many input files (the normal case at scale) the plan is left unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_harmonized(
     spark: SparkSession,
     folder: str,
