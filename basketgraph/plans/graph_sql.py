@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the vertex/edge file and store jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the vertex/edge file and store jobs, used by the tests.
 
 ``node_batch``, ``edge_batch``, ``stored_nodes`` and ``stored_edges`` are
 registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order co-occurrence jobs, used by the tests.
+"""Expected-result SQL (DuckDB dialect) for the order co-occurrence jobs, used by the tests.
 
 ``orders``, ``lineitem`` and ``part`` are registered as views under their own
 names. Baskets here are built by a self-join of distinct (order, item) rows.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the survey jobs, used by the test suite.
+"""Expected-result SQL (DuckDB dialect) for the survey jobs, used by the test suite.
 
 The wave tables are registered as views under their own names. Each constant
 states, independently of the DataFrame code, what the matching job returns.
