@@ -96,7 +96,7 @@ def bfs_reach_levels(spark: SparkSession, folder: str, start: str = "Scala") ->
     """New vertices per breadth-first level from ``start`` over the symmetrized item graph."""
     adj = G.adjacency(symmetrize_edges(spark, folder))
     starts = G.endpoints(adj).where(F.col("id") == F.lit(start))
-    levels = G.bfs_levels(adj, starts)
+    levels = G.bfs_levels(adj, starts, undirected=True)
     if not levels:
         return spark.createDataFrame([], "level int, new_vertices bigint")
     return G.level_sizes(levels)
@@ -113,11 +113,13 @@ def bfs_paths(
     to_expr: str,
     edge_filter: str | None = None,
     max_hops: int = G.MAX_HOPS,
+    undirected: bool = False,
 ) -> DataFrame:
     """Fewest-hop paths between vertex rows matching two predicates, over filtered edges.
 
     Edges are followed from ``src`` to ``dst`` and both endpoints must be
     vertices. Predicates test vertex rows; the walk is over distinct ids.
+    Pass ``undirected=True`` only when the filtered edges hold every reverse.
     """
     ids = _vertex_ids(vertices)
     usable = edges.where(F.expr(edge_filter)) if edge_filter else edges
@@ -128,7 +130,7 @@ def bfs_paths(
     )
     starts = vertices.where(F.expr(from_expr)).select("id").distinct()
     targets = vertices.where(F.expr(to_expr)).select("id").distinct()
-    return G.fewest_hop_paths(adj, starts, targets, max_hops)
+    return G.fewest_hop_paths(adj, starts, targets, max_hops, undirected=undirected)
 
 
 def graph_exploration(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +151,7 @@ def explore(spark: SparkSession, folder: str) -> Exploration:
     edges = graph_edges(edge_file(spark, folder))
     # The direct pair is excluded in both directions.
     no_direct = f"({EXPLORE_EDGES}) and (src != 'Sublime Text' or dst != 'Scala')"
-    paths = bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, no_direct)
+    paths = bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, no_direct, undirected=True)
     return Exploration(paths, top_vertices(spark, folder), bottom_edges(spark, folder))
 
 
@@ -165,7 +167,7 @@ def shortest_path(
 ) -> DataFrame:
     """One unweighted shortest path, direction ignored, as ``step, place, cost`` rows."""
     adj = G.adjacency(S.parsed_edges(edge_file(spark, folder)), directed=False)
-    return G.shortest_path_steps(adj, source, destination)
+    return G.shortest_path_steps(adj, source, destination, undirected=True)
 
 
 def weighted_shortest_path(

@@ -140,7 +140,7 @@ def order_attribute_bfs(
     adj = G.adjacency(usable, directed=False)
     starts = spark.createDataFrame([(start,)], "id string")
     targets = spark.createDataFrame([(target,)], "id string")
-    return G.fewest_hop_paths(adj, starts, targets)
+    return G.fewest_hop_paths(adj, starts, targets, undirected=True)
 
 
 def part_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,7 +167,9 @@ def part_graph_bfs_levels(spark: SparkSession, folder: str, start: int | None =
     verts = part_vertices(spark, folder)
     if start is None:
         start = 0 if not verts.where(F.col("id") == 0).isEmpty() else _smallest_parts(spark, folder, 1)[0]
-    levels = G.bfs_levels(part_adjacency(spark, folder), verts.where(F.col("id") == F.lit(start)))
+    levels = G.bfs_levels(
+        part_adjacency(spark, folder), verts.where(F.col("id") == F.lit(start)), undirected=True
+    )
     if not levels:
         return spark.createDataFrame([], "level int, new_vertices bigint")
     return G.level_sizes(levels)
@@ -188,7 +190,9 @@ def part_shortest_paths(
     source, target = _default_ends(spark, folder, source, target)
     starts = spark.createDataFrame([(source,)], "id bigint")
     targets = spark.createDataFrame([(target,)], "id bigint")
-    return G.fewest_hop_paths(part_adjacency(spark, folder), starts, targets, max_hops=None, separator=",")
+    return G.fewest_hop_paths(
+        part_adjacency(spark, folder), starts, targets, max_hops=None, separator=",", undirected=True
+    )
 
 
 def part_path_steps(
@@ -196,5 +200,5 @@ def part_path_steps(
 ) -> DataFrame:
     """One unweighted shortest path between two parts as ``step, place, cost`` rows."""
     source, target = _default_ends(spark, folder, source, target)
-    return G.shortest_path_steps(part_adjacency(spark, folder), source, target)
+    return G.shortest_path_steps(part_adjacency(spark, folder), source, target, undirected=True)
 

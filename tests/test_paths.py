@@ -218,3 +218,15 @@ def test_attribute_paths_avoid_the_direct_pair(spark, small_dir):
     assert got and all(r.hops >= 2 for r in got)
     assert all(r.path.startswith("Brand#1 -> ") and r.path.endswith(" -> Brand#2") for r in got)
     assert len({r.path for r in got}) == len(got)
+
+
+def test_undirected_levels_equal_full_search_on_long_graph(spark):
+    rnd = random.Random(7)
+    n = 40
+    pairs = {(i, i + 1) for i in range(n - 1)} | {(rnd.randrange(n), rnd.randrange(n)) for _ in range(6)}
+    both = sorted(pairs | {(b, a) for a, b in pairs})
+    adj = spark.createDataFrame(both, "src long, dst long")
+    starts = spark.createDataFrame([(0,)], "id long")
+    full = [lv.count() for lv in G.bfs_levels(adj, starts)]
+    bounded = [lv.count() for lv in G.bfs_levels(adj, starts, undirected=True)]
+    assert bounded == full and sum(full) == n
