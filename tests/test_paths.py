@@ -230,3 +230,27 @@ def test_undirected_levels_equal_full_search_on_long_graph(spark):
     full = [lv.count() for lv in G.bfs_levels(adj, starts)]
     bounded = [lv.count() for lv in G.bfs_levels(adj, starts, undirected=True)]
     assert bounded == full and sum(full) == n
+
+
+def _weighted(spark, rows):
+    both = rows + [(d, s, w) for s, d, w in rows]
+    return spark.createDataFrame(both, "src string, dst string, weight double")
+
+
+def test_weighted_ties_prefer_fewer_hops_then_smaller_names(spark):
+    # A-D costs the same as A-B-D and A-C-D: the single hop wins.
+    wadj = _weighted(spark, [("A", "B", 1.0), ("B", "D", 2.0), ("A", "C", 2.0), ("C", "D", 1.0), ("A", "D", 3.0)])
+    got = G.weighted_shortest_path(wadj, "A", "D").orderBy("step").collect()
+    assert [r.place for r in got] == ["A", "D"]
+    # Without the direct edge the two equal two-hop routes tie: A, B, D is the smaller sequence.
+    wadj = _weighted(spark, [("A", "C", 2.0), ("C", "D", 1.0), ("A", "B", 1.0), ("B", "D", 2.0)])
+    got = G.weighted_shortest_path(wadj, "A", "D").orderBy("step").collect()
+    assert [(r.place, r.cost) for r in got] == [("A", 0.0), ("B", 1.0), ("D", 3.0)]
+
+
+def test_weighted_path_takes_cheaper_longer_route(spark):
+    wadj = _weighted(spark, [("A", "D", 10.0), ("A", "B", 1.0), ("B", "C", 1.0), ("C", "D", 1.0), ("X", "Y", 1.0)])
+    got = G.weighted_shortest_path(wadj, "A", "D").orderBy("step").collect()
+    assert [r.place for r in got] == ["A", "B", "C", "D"] and got[-1].cost == 3.0
+    assert G.weighted_shortest_path(wadj, "A", "Y").count() == 0
+    assert G.weighted_shortest_path(wadj, "Q", "A").count() == 0
