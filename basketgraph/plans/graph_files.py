@@ -223,6 +223,32 @@ class StoreLoad:
     quarantine: DataFrame
 
 
+@dataclass(frozen=True)
+class LoadResult:
+    nodes: DataFrame
+    edges: DataFrame
+    quarantine: DataFrame
+
+
+def load_batch(
+    node_batch: DataFrame,
+    edge_batch: DataFrame,
+    stored_nodes: DataFrame,
+    stored_edges: DataFrame,
+    by_key: bool = False,
+) -> LoadResult:
+    """The new graph after loading a vertex and edge batch into a stored graph.
+
+    Vertices upsert by label; batch edges are scored against the new nodes and
+    merged as a set (identical edges are not added twice), or by their
+    endpoints with ``by_key=True``. Refused edge rows come back with a reason.
+    """
+    nodes = S.upsert_vertices(S.vertex_properties(node_batch), stored_nodes)
+    scored = S.score_edges(S.accepted_edges(S.parsed_edges(edge_batch), nodes), nodes)
+    merge = S.merge_edges_by_key if by_key else S.merge_edges
+    return LoadResult(nodes, merge(stored_edges, scored), S.edge_quarantine(edge_batch, nodes))
+
+
 def store_load(
     spark: SparkSession, folder: str, store_root: str, by_key: bool = False
 ) -> StoreLoad:
@@ -233,17 +259,18 @@ def store_load(
     written to a fresh folder, and the snapshot becomes visible only after both
     are written, so a stopped load leaves the previous snapshot current.
     """
-    nodes = upserted_nodes(spark, folder)
-    S.require_unique(nodes, "label")
-    raw_edges = edge_file(spark, folder)
-    scored = S.score_edges(S.accepted_edges(S.parsed_edges(raw_edges), nodes), nodes)
-    stored_edges = read_table(spark, folder, "stored_edges")
-    merge = S.merge_edges_by_key if by_key else S.merge_edges
-    edges = merge(stored_edges, scored)
+    result = load_batch(
+        node_file(spark, folder),
+        edge_file(spark, folder),
+        read_table(spark, folder, "stored_nodes"),
+        read_table(spark, folder, "stored_edges"),
+        by_key,
+    )
+    S.require_unique(result.nodes, "label")
     snap = snapshots.new_snapshot_path(store_root)
-    snapshots.write_table(nodes, snap, "nodes")
-    snapshots.write_table(edges, snap, "edges")
-    snapshots.write_table(S.edge_quarantine(raw_edges, nodes), snap, "quarantine")
+    snapshots.write_table(result.nodes, snap, "nodes")
+    snapshots.write_table(result.edges, snap, "edges")
+    snapshots.write_table(result.quarantine, snap, "quarantine")
     snapshots.publish(spark, store_root, snap)
     return StoreLoad(snap, snap_quarantine(spark, snap))
 

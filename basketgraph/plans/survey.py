@@ -231,7 +231,7 @@ def approx_item_respondents(spark: SparkSession, folder: str, lg_k: int = HLL_LG
     bk = respondent_baskets(spark, folder)
     exploded = bk.select("Respondent", "year", F.explode("items").alias("name"))
     return exploded.groupBy("name", "year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("Respondent", lg_k)).cast("double").alias("respondents")
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("Respondent", lg_k))).cast("double").alias("respondents")
     )
 
 
@@ -245,7 +245,7 @@ def approx_distinct_pairs(spark: SparkSession, folder: str, lg_k: int = HLL_LG_K
     # The pair key joins both names with a separator that item names do not hold.
     key = F.concat_ws("\u0001", "src", "dst")
     sketches = pairs.groupBy("year").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("pairs")
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k))).cast("double").alias("pairs")
     )
     years = spark.createDataFrame([(y,) for y in SURVEY_YEARS], "year int")
     return years.join(sketches, "year", "left").select(

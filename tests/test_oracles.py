@@ -95,3 +95,22 @@ def test_csv_export_round_trips(spark, sf_dir, duck, tmp_folder):
     vertices = graph_files.read_vertex_csv(spark, f"{tmp_folder}/vertices")
     assert vertices.columns == ["id", "type", "y2017", "y2018", "y2019"]
     assert vertices.count() == duck.execute("SELECT count(*) FROM node_batch").fetchall()[0][0]
+
+
+@pytest.mark.parametrize("by_key", [False, True])
+def test_repeat_load_changes_nothing(spark, sf_dir, tmp_folder, by_key):
+    from basketgraph.sources import snapshots
+
+    first = graph_files.store_load(spark, sf_dir, tmp_folder, by_key=by_key).snapshot
+    again = graph_files.load_batch(
+        graph_files.node_file(spark, sf_dir),
+        graph_files.edge_file(spark, sf_dir),
+        first.nodes(spark),
+        first.edges(spark),
+        by_key,
+    )
+    assert_same_rows(again.edges.collect(), first.edges(spark).collect())
+    assert_same_rows(again.nodes.drop("origin").collect(), first.nodes(spark).drop("origin").collect())
+    assert snapshots.latest_snapshot(spark, tmp_folder) == first
+    quarantine = graph_files.snap_quarantine(spark, first)
+    assert {r.reason for r in quarantine.collect()} <= {"missing_endpoint", "null_count"}
