@@ -242,3 +242,46 @@ def test_basket_guard_raises_instead_of_truncating(spark):
     assert B.pairs(bk, max_items=4).count() == 6
     with pytest.raises(Exception, match="basket larger than 3 items"):
         B.pairs(bk, max_items=3).count()
+
+
+def _python_basket(cells):
+    import re
+
+    from basketgraph.functions.tokens import ALIASES, SENTINELS
+
+    items = set()
+    for cell in cells:
+        if cell is None:
+            continue
+        for tok in re.split(r"\s*;\s*", cell.strip()):
+            if tok and tok not in SENTINELS:
+                items.add(ALIASES.get(tok, tok))
+    return sorted(items)
+
+
+def test_baskets_and_pairs_agree_with_python(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up answer words, including sentinels, aliases, case variants and padding.
+    words = ["Go", "go", "C#", "C++", ".NET", "HTML", "HTML/CSS", "Mac OS", "MacOS", "NA", "N/A",
+             "Other(s):", "", " ", "Node, js", "Émile", "Windows Desktop", "Windows"]
+    rows = []
+    for i in range(300):
+        cells = []
+        for _ in range(3):
+            if rnd.random() < 0.15:
+                cells.append(None)
+            else:
+                toks = [rnd.choice(words) for _ in range(rnd.randrange(0, 6))]
+                cells.append((" " if rnd.random() < 0.3 else "") + (" ; " if rnd.random() < 0.5 else ";").join(toks))
+        rows.append((i, 2019, *cells))
+    df = spark.createDataFrame(rows, "Respondent long, year int, a string, b string, c string")
+    got_baskets = {r.Respondent: list(r["items"]) for r in B.baskets(df, ["a", "b", "c"]).collect()}
+    want_baskets = {i: _python_basket(r[2:]) for i, r in enumerate(rows) if _python_basket(r[2:])}
+    assert got_baskets == want_baskets
+    got_pairs = sorted((r.Respondent, r.src, r.dst) for r in B.pairs(B.baskets(df, ["a", "b", "c"])).collect())
+    want_pairs = sorted(
+        (i, x, y) for i, items in want_baskets.items() for j, x in enumerate(items) for y in items[j + 1:]
+    )
+    assert got_pairs == want_pairs
