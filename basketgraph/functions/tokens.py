@@ -113,9 +113,13 @@ def basket(
     raise ValueError(f"unknown basket order {order!r}")
 
 
-def repeated_items(tokens: Column) -> Column:
-    """Distinct items that occur at least twice in a token array, sorted."""
-    ordered = F.array_sort(tokens)
+def repeated_items(tokens: Column, presorted: bool = False) -> Column:
+    """Distinct items that occur at least twice in a token array, sorted.
+
+    Pass a column already holding the sorted array with ``presorted=True``, so
+    the sort is not repeated for every element the lambda looks at.
+    """
+    ordered = tokens if presorted else F.array_sort(tokens)
     return F.array_distinct(
         F.filter(ordered, lambda t, i: (i > 0) & (t == F.element_at(ordered, i)))
     )

@@ -98,13 +98,21 @@ def baskets(
     keys: Sequence[str] = ("Respondent", "year"),
     *,
     order: str = "sorted",
+    drop_empty: bool = True,
     **token_options,
 ) -> DataFrame:
-    """``<keys>, items`` for every sheet whose basket is not empty."""
-    return (
-        responses.select(*keys, basket(fields, order=order, **token_options).alias("items"))
-        .where(F.size("items") > 0)
-    )
+    """``<keys>, items`` per sheet; with ``drop_empty`` only sheets whose basket is not empty.
+
+    Empty baskets are dropped by a generator over the computed basket rather
+    than a filter: a filter would be pushed below the projection and tokenize
+    every sheet twice. Pair and item generators need no filter at all, since an
+    empty basket yields no rows (``drop_empty=False``).
+    """
+    computed = responses.select(*keys, basket(fields, order=order, **token_options).alias("items"))
+    if not drop_empty:
+        return computed
+    kept = F.when(F.size("items") > 0, F.array("items"))
+    return computed.select(*keys, F.explode(kept).alias("items"))
 
 
 def guard_basket_size(baskets_df: DataFrame, max_items: int | None, items: str = "items") -> DataFrame:
@@ -166,4 +174,43 @@ def self_pairs(
 ) -> DataFrame:
     """``<keys>, name`` once per sheet and item that the sheet names two or more times."""
     tokens = F.concat(*[cell_tokens(f, **token_options) for f in fields])
-    return responses.select(*keys, F.explode(repeated_items(tokens)).alias("name"))
+    ordered = responses.select(*keys, F.array_sort(tokens).alias("_sorted"))
+    return ordered.select(*keys, F.explode(repeated_items(F.col("_sorted"), presorted=True)).alias("name"))
+
+
+def tokens_and_pairs(
+    responses: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    keys: Sequence[str] = ("year",),
+    **token_options,
+) -> DataFrame:
+    """Token occurrences and basket pairs of each sheet, as rows of one generator.
+
+    Returns ``<keys>, kind, a, b``: ``kind = 0`` rows are token occurrences
+    (``a`` the field, ``b`` the item, repeats kept), ``kind = 1`` rows are the
+    basket's unordered pairs (``a < b``). Counting both in one aggregate reads
+    and tokenizes the input once for the vertex and the edge table.
+    """
+    def token_row(field: str):
+        return lambda t: F.struct(
+            F.lit(0).alias("kind"), F.lit(field).alias("a"), t.alias("b"), F.lit(-1).alias("pos")
+        )
+
+    per_field = [F.transform(cell_tokens(f, **token_options), token_row(f)) for f in fields]
+    # Each stage is its own projection, so the tokenizing expressions are
+    # evaluated once per sheet rather than once per use.
+    tokenized = responses.select(*keys, F.concat(*per_field).alias("_tokens"))
+    with_items = tokenized.select(
+        *keys,
+        "_tokens",
+        F.array_sort(F.array_distinct(F.transform("_tokens", lambda t: t["b"]))).alias("_items"),
+    )
+    starts = F.transform(
+        "_items",
+        lambda x, i: F.struct(F.lit(1).alias("kind"), x.alias("a"), F.lit(None).cast("string").alias("b"), i.alias("pos")),
+    )
+    first = with_items.select(*keys, "_items", F.inline(F.concat("_tokens", starts)))
+    partner = F.when(F.col("kind") == 0, F.array("b")).otherwise(
+        F.slice("_items", F.col("pos") + 2, F.size("_items"))
+    )
+    return first.select(*keys, "kind", "a", F.explode(partner).alias("b"))

@@ -21,7 +21,7 @@ from basketgraph.operators.store import latest_per_label, score_edges
 from basketgraph.sources import files
 from basketgraph.sources.tables import read_table
 from basketgraph.sources.waves import FIELDS, SURVEY_WAVES, SURVEY_YEARS, read_harmonized
-from basketgraph.session import scratch_folder
+from basketgraph.session import cut_lineage, scratch_folder
 
 YEAR_COLS = [f"y{y}" for y in SURVEY_YEARS]
 
@@ -58,9 +58,14 @@ def respondent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     return B.baskets(read_harmonized(spark, folder))
 
 
+def _all_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets of every sheet, empty ones included (generators skip them anyway)."""
+    return B.baskets(read_harmonized(spark, folder), drop_empty=False)
+
+
 def basket_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every unordered pair of distinct items per sheet, ``src < dst``."""
-    return B.pairs(respondent_baskets(spark, folder))
+    return B.pairs(_all_baskets(spark, folder))
 
 
 def pair_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +80,7 @@ def edge_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def edge_table_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """Pair counts with each pair oriented by which item the sheet names first."""
-    ordered = B.baskets(read_harmonized(spark, folder), order="first_seen")
+    ordered = B.baskets(read_harmonized(spark, folder), order="first_seen", drop_empty=False)
     return C.edge_counts(B.pairs(ordered), SURVEY_YEARS)
 
 
@@ -87,7 +92,7 @@ def self_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_respondents(spark: SparkSession, folder: str) -> DataFrame:
     """Sheets per item and year whose basket holds the item, fields merged, and their total."""
-    return C.basket_item_counts(respondent_baskets(spark, folder), SURVEY_YEARS)
+    return C.basket_item_counts(_all_baskets(spark, folder), SURVEY_YEARS)
 
 
 def survey_pair_closeness(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,10 +170,44 @@ def survey_nodes(vertices: DataFrame) -> DataFrame:
     return latest_per_label(props, SURVEY_YEARS)
 
 
+def vertex_and_edge_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The vertex and the edge table from one scan and one aggregate.
+
+    Token rows and pair rows come from one generator and are counted per year
+    together; the two tables are then selections of that single result.
+    """
+    rows = B.tokens_and_pairs(read_harmonized(spark, folder))
+    both = C.spread_by_period(rows, ["kind", "a", "b"], SURVEY_YEARS)
+    vertices = both.where(F.col("kind") == 0).select(
+        F.col("b").alias("name"), F.col("a").alias("type"), *YEAR_COLS
+    )
+    edges = both.where(F.col("kind") == 1).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"), *YEAR_COLS
+    )
+    return vertices, edges
+
+
 def survey_to_scored_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Raw waves to the scored relationship table a store load would hold."""
-    nodes = survey_nodes(vertex_table(spark, folder))
-    return score_edges(edge_table(spark, folder), nodes, SURVEY_YEARS)
+    vertices, edges = vertex_and_edge_tables(spark, folder)
+    return score_edges(edges, survey_nodes(vertices), SURVEY_YEARS)
+
+
+def _counted_once(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Vertex and edge tables whose shared aggregate is checkpointed once.
+
+    Two writes are two jobs; the aggregate (one row per item or pair) is
+    materialized so the raw waves are read once for both.
+    """
+    rows = B.tokens_and_pairs(read_harmonized(spark, folder))
+    both = cut_lineage(C.spread_by_period(rows, ["kind", "a", "b"], SURVEY_YEARS))
+    vertices = both.where(F.col("kind") == 0).select(
+        F.col("b").alias("name"), F.col("a").alias("type"), *YEAR_COLS
+    )
+    edges = both.where(F.col("kind") == 1).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"), *YEAR_COLS
+    )
+    return vertices, edges
 
 
 def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -179,8 +218,9 @@ def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None
     declared schema, so it shows exactly what was stored.
     """
     out = output or scratch_folder(spark, "survey-ingestion")
-    files.write_csv(vertex_table(spark, folder), f"{out}/vertices")
-    files.write_csv(edge_table(spark, folder), f"{out}/edges")
+    vertices, edges = _counted_once(spark, folder)
+    files.write_csv(vertices, f"{out}/vertices")
+    files.write_csv(edges, f"{out}/edges")
     schema = "name string, type string, " + ", ".join(f"{c} bigint" for c in YEAR_COLS)
     return files.read_csv(spark, f"{out}/vertices", schema)
 
@@ -188,8 +228,9 @@ def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None
 def graph_json_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the vertex and edge tables as JSON lines and read the vertices back."""
     out = output or scratch_folder(spark, "graph-json")
-    files.write_json(vertex_table(spark, folder), f"{out}/vertices")
-    files.write_json(edge_table(spark, folder), f"{out}/edges")
+    vertices, edges = _counted_once(spark, folder)
+    files.write_json(vertices, f"{out}/vertices")
+    files.write_json(edges, f"{out}/edges")
     schema = "name string, type string, " + ", ".join(f"{c} bigint" for c in YEAR_COLS)
     return files.read_json(spark, f"{out}/vertices", schema)
 
@@ -228,7 +269,7 @@ HLL_LG_K = 16
 
 def approx_item_respondents(spark: SparkSession, folder: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct respondents per item and year, from mergeable HLL sketches."""
-    bk = respondent_baskets(spark, folder)
+    bk = _all_baskets(spark, folder)
     exploded = bk.select("Respondent", "year", F.explode("items").alias("name"))
     return exploded.groupBy("name", "year").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("Respondent", lg_k))).cast("double").alias("respondents")
@@ -278,7 +319,7 @@ def pair_closeness(
     cells are tokenized, cleaned and aliased as in the survey jobs. Returns
     ``src, dst, y<period>..., total, closeness``.
     """
-    bk = B.baskets(responses, fields, keys)
+    bk = B.baskets(responses, fields, keys, drop_empty=False)
     both = C.edge_counts(B.items_and_pairs(bk, keys), periods, period_col, with_total=True)
     edges = both.where(F.col("dst").isNotNull())
     items = both.where(F.col("dst").isNull()).select(F.col("src").alias("name"), "total")

@@ -95,7 +95,7 @@ def item_mention_counts(sheets: DataFrame) -> DataFrame:
 
 def pair_sheet_counts(sheets: DataFrame) -> DataFrame:
     """Streaming ``src, dst, year, sheets``."""
-    pairs = B.pairs(B.baskets(sheets))
+    pairs = B.pairs(B.baskets(sheets, drop_empty=False))
     return pairs.groupBy("src", "dst", "year").agg(F.count(F.lit(1)).alias("sheets"))
 
 
