@@ -7,11 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketgraph.functions.tokens import strip_whitespace
 
-# A count written as text: optional sign, digits, optionally a decimal fraction.
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
+# A count written as text: optional white space, optional sign, digits, and
+# optionally a decimal fraction; group 1 is the integer part.
+_COUNT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
 
 
 def parse_count(text: str | Column) -> Column:
@@ -20,11 +19,11 @@ def parse_count(text: str | Column) -> Column:
     White space at both ends is ignored. Digits with an optional sign give that
     integer; a decimal gives its integer part, truncated toward zero. Anything
     else (empty text, words such as ``n/a``, null, or a value outside the
-    64-bit range) gives null.
+    64-bit range) gives null: a non-matching text extracts "", which does not
+    cast.
     """
-    s = strip_whitespace(text)
-    integer_part = F.regexp_extract(s, _INTEGER_PART, 1)
-    return F.when(s.rlike(_NUMBER), integer_part.try_cast("long"))
+    c = F.col(text) if isinstance(text, str) else text
+    return F.regexp_extract(c, _COUNT, 1).try_cast("long")
 
 
 def period_total(cols: Sequence[str | Column]) -> Column:
