@@ -114,3 +114,24 @@ def test_repeat_load_changes_nothing(spark, sf_dir, tmp_folder, by_key):
     assert snapshots.latest_snapshot(spark, tmp_folder) == first
     quarantine = graph_files.snap_quarantine(spark, first)
     assert {r.reason for r in quarantine.collect()} <= {"missing_endpoint", "null_count"}
+
+
+# Searches run jobs level by level while they are built, so only one-plan jobs are listed.
+ITERATIVE = {"order_attribute_bfs", "part_graph_bfs_levels", "part_shortest_paths", "part_path_steps"}
+PLAN_JOBS = [
+    c[0] for c in CASES if c[0].__module__.endswith(("survey", "orders")) and c[0].__name__ not in ITERATIVE
+] + [
+    graph_files.cast_counts,
+    graph_files.symmetrize_edges,
+    graph_files.scored_graph,
+    graph_files.upsert_vertices,
+    graph_files.edge_endpoints,
+    graph_files.edge_quarantine,
+]
+
+
+@pytest.mark.parametrize("job", PLAN_JOBS, ids=[j.__name__ for j in PLAN_JOBS])
+def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, sf_dir, job):
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert node not in plan, node
