@@ -296,14 +296,19 @@ def parallel_edges(spark: SparkSession, folder: str) -> DataFrame:
     return S.parallel_edges(read_table(spark, folder, "stored_edges"))
 
 
-VERTEX_FILE_SCHEMA = "id string, type string, y2017 bigint, y2018 bigint, y2019 bigint"
-
-
 def graph_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the vertex and edge files as header CSV folders and read the edges back by name."""
+    """Write the vertex and edge files as header CSV folders and read the edges back by name.
+
+    The vertex folder is read back by position under the declared schema
+    (``id, type`` and three counts) and must hold as many rows as were written.
+    """
     out = output or scratch_folder(spark, "graph-csv")
-    files.write_csv(node_file(spark, folder), f"{out}/vertices")
+    nodes = node_file(spark, folder)
+    files.write_csv(nodes, f"{out}/vertices")
     files.write_csv(edge_file(spark, folder), f"{out}/edges")
+    written, read_back = nodes.count(), read_vertex_csv(spark, f"{out}/vertices").count()
+    if written != read_back:
+        raise RuntimeError(f"vertex CSV round trip lost rows: wrote {written}, read {read_back}")
     return files.read_csv_columns(spark, f"{out}/edges", ["src", "dst", *YEAR_COLS])
 
 
