@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketgraph.sources import files
 from basketgraph.sources.tables import spread_small_input
 
 # Harmonized multi-select fields, in the order a sheet is read.
@@ -112,10 +113,23 @@ def harmonize(
 
 
 def read_waves(
-    spark: SparkSession, folder: str, specs: Sequence[WaveSpec] = SURVEY_WAVES
+    spark: SparkSession,
+    folder: str,
+    specs: Sequence[WaveSpec] = SURVEY_WAVES,
+    fmt: str = "parquet",
 ) -> dict[int, DataFrame]:
-    """Read each wave's Parquet table ``wave_<year>.parquet`` from a folder."""
-    return {s.year: spark.read.parquet(f"{folder}/{wave_table_name(s.year)}.parquet") for s in specs}
+    """Read each wave ``wave_<year>`` of a folder.
+
+    ``fmt="parquet"`` reads ``wave_<year>.parquet``; ``fmt="csv"`` reads the
+    header CSV export ``wave_<year>.csv`` (a file or a folder of parts) with
+    every column as text, quoted fields holding commas and doubled quotes.
+    """
+    base = folder.rstrip("/")
+    if fmt == "parquet":
+        return {s.year: spark.read.parquet(f"{base}/{wave_table_name(s.year)}.parquet") for s in specs}
+    if fmt == "csv":
+        return {s.year: files.read_csv(spark, f"{base}/{wave_table_name(s.year)}.csv") for s in specs}
+    raise ValueError(f"unknown wave format {fmt!r}")
 
 
 def read_harmonized(
@@ -123,6 +137,7 @@ def read_harmonized(
     folder: str,
     specs: Sequence[WaveSpec] = SURVEY_WAVES,
     fields: Sequence[str] = FIELDS,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Read and harmonize all waves of a folder in one step."""
-    return spread_small_input(harmonize(read_waves(spark, folder, specs), specs, fields))
+    return spread_small_input(harmonize(read_waves(spark, folder, specs, fmt), specs, fields))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import shutil
 
-import pytest
 
 from basketgraph.plans import survey, survey_sql
 from basketgraph.sources.waves import SURVEY_WAVES

@@ -135,3 +135,18 @@ def test_plan_stays_in_the_jvm_without_pairwise_joins(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
+
+
+def test_waves_read_from_csv_exports(spark, sf_dir, tmp_folder):
+    from basketgraph.operators import baskets as B
+    from basketgraph.operators import counting as C
+    from basketgraph.sources import files
+    from basketgraph.sources.waves import SURVEY_WAVES, SURVEY_YEARS, read_harmonized, read_waves
+
+    for year, wave in read_waves(spark, sf_dir).items():
+        files.write_csv(wave, f"{tmp_folder}/wave_{year}.csv")
+    from_csv = read_harmonized(spark, tmp_folder, SURVEY_WAVES, fmt="csv")
+    from_parquet = read_harmonized(spark, sf_dir)
+    assert_same_rows(from_csv.collect(), from_parquet.collect())
+    got = C.vertex_counts(B.item_tokens(from_csv), SURVEY_YEARS).collect()
+    assert_same_rows(got, survey.vertex_table(spark, sf_dir).collect())

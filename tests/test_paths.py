@@ -7,7 +7,6 @@ import random
 from collections import defaultdict, deque
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketgraph.operators import graph as G
 from basketgraph.plans import graph_files, orders

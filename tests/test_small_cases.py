@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketgraph.functions.counts import parse_count
 from basketgraph.functions.scores import closeness_by_period, closeness_overall, distance
