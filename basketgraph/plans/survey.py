@@ -170,14 +170,20 @@ def survey_nodes(vertices: DataFrame) -> DataFrame:
     return latest_per_label(props, SURVEY_YEARS)
 
 
-def vertex_and_edge_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def vertex_and_edge_tables(
+    spark: SparkSession, folder: str, materialize: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The vertex and the edge table from one scan and one aggregate.
 
     Token rows and pair rows come from one generator and are counted per year
-    together; the two tables are then selections of that single result.
+    together; the two tables are selections of that single result. With
+    ``materialize`` the aggregate (one row per item or pair) is checkpointed, so
+    two separate writes still read the raw waves only once.
     """
     rows = B.tokens_and_pairs(read_harmonized(spark, folder))
     both = C.spread_by_period(rows, ["kind", "a", "b"], SURVEY_YEARS)
+    if materialize:
+        both = cut_lineage(both)
     vertices = both.where(F.col("kind") == 0).select(
         F.col("b").alias("name"), F.col("a").alias("type"), *YEAR_COLS
     )
@@ -193,23 +199,6 @@ def survey_to_scored_graph(spark: SparkSession, folder: str) -> DataFrame:
     return score_edges(edges, survey_nodes(vertices), SURVEY_YEARS)
 
 
-def _counted_once(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Vertex and edge tables whose shared aggregate is checkpointed once.
-
-    Two writes are two jobs; the aggregate (one row per item or pair) is
-    materialized so the raw waves are read once for both.
-    """
-    rows = B.tokens_and_pairs(read_harmonized(spark, folder))
-    both = cut_lineage(C.spread_by_period(rows, ["kind", "a", "b"], SURVEY_YEARS))
-    vertices = both.where(F.col("kind") == 0).select(
-        F.col("b").alias("name"), F.col("a").alias("type"), *YEAR_COLS
-    )
-    edges = both.where(F.col("kind") == 1).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"), *YEAR_COLS
-    )
-    return vertices, edges
-
-
 def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whole ingestion job: write the vertex and edge tables as header CSV folders.
 
@@ -218,7 +207,7 @@ def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None
     declared schema, so it shows exactly what was stored.
     """
     out = output or scratch_folder(spark, "survey-ingestion")
-    vertices, edges = _counted_once(spark, folder)
+    vertices, edges = vertex_and_edge_tables(spark, folder, materialize=True)
     files.write_csv(vertices, f"{out}/vertices")
     files.write_csv(edges, f"{out}/edges")
     schema = "name string, type string, " + ", ".join(f"{c} bigint" for c in YEAR_COLS)
@@ -228,7 +217,7 @@ def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None
 def graph_json_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the vertex and edge tables as JSON lines and read the vertices back."""
     out = output or scratch_folder(spark, "graph-json")
-    vertices, edges = _counted_once(spark, folder)
+    vertices, edges = vertex_and_edge_tables(spark, folder, materialize=True)
     files.write_json(vertices, f"{out}/vertices")
     files.write_json(edges, f"{out}/edges")
     schema = "name string, type string, " + ", ".join(f"{c} bigint" for c in YEAR_COLS)
