@@ -150,3 +150,35 @@ def test_waves_read_from_csv_exports(spark, sf_dir, tmp_folder):
     assert_same_rows(from_csv.collect(), from_parquet.collect())
     got = C.vertex_counts(B.item_tokens(from_csv), SURVEY_YEARS).collect()
     assert_same_rows(got, survey.vertex_table(spark, sf_dir).collect())
+
+
+def test_row_and_token_order_do_not_change_the_edge_table(spark, small_dir):
+    import random
+    import re
+
+    from basketgraph.operators import baskets as B
+    from basketgraph.operators import counting as C
+    from basketgraph.sources.waves import SURVEY_YEARS, harmonize, read_waves
+
+    rnd = random.Random(5)
+    waves = read_waves(spark, small_dir)
+    shuffled = {}
+    for year, wave in waves.items():
+        rows = [r.asDict() for r in wave.collect()]
+        rnd.shuffle(rows)
+        for r in rows:
+            for k, v in r.items():
+                if isinstance(v, str) and ";" in v:
+                    parts = re.split(r";", v)
+                    rnd.shuffle(parts)
+                    r[k] = ";".join(parts)
+        shuffled[year] = spark.createDataFrame(rows, wave.schema)
+    want = C.edge_counts(B.pairs(B.baskets(harmonize(waves))), SURVEY_YEARS).collect()
+    got = C.edge_counts(B.pairs(B.baskets(harmonize(shuffled))), SURVEY_YEARS).collect()
+    assert_same_rows(got, want)
+
+
+def test_closeness_lies_in_unit_interval(spark, sf_dir):
+    rows = survey.survey_pair_closeness(spark, sf_dir).collect()
+    assert rows and all(0 < r.closeness <= 1 and r.src < r.dst for r in rows)
+    assert all(r.total == r.y2017 + r.y2018 + r.y2019 for r in rows)
