@@ -8,9 +8,9 @@ survey respondent, and the order year is its period. Two graphs are built:
 * the part graph: items are the order's ``l_partkey`` values.
 
 An order's basket is held as distinct ``(order, year, item)`` rows, never
-collected into one array: pairs come from a self-join on the order key, which
-adaptive execution can split when one order is very large, and every count is
-a ``groupBy`` with map-side partial aggregation.
+collected into one array: pairs come from a self-join on the order key (with
+optional salting of large orders), and every count is a ``groupBy`` with
+map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -93,11 +93,47 @@ def part_items(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_YE
     )
 
 
-def basket_pairs(items: DataFrame) -> DataFrame:
-    """``order, year, src, dst`` for every pair of distinct items of one order, ``src < dst``."""
-    left = items.select("order", "year", F.col("item").alias("src"))
-    right = items.select("order", F.col("item").alias("dst"))
-    return left.join(right, "order").where(F.col("src") < F.col("dst"))
+def basket_pairs(items: DataFrame, chunk: int | None = None) -> DataFrame:
+    """``order, year, src, dst`` for every pair of distinct items of one order, ``src < dst``.
+
+    By default this is a self-join on the order key, fed by one shuffle that
+    both sides reuse. An order holding a large share of all rows is also large
+    in bytes, and adaptive execution splits its partition on both join sides.
+
+    An order with n items yields n(n-1)/2 pairs, so an order that is small on
+    disk can still make one heavy task. Pass ``chunk`` to split every order
+    with more than ``chunk`` items: the ``src`` side is spread over
+    ceil(n / chunk) salts by item hash and the ``dst`` side is copied once per
+    salt. This costs two extra shuffles of the items, so it is opt-in for data
+    known to hold such orders.
+    """
+    if chunk is None:
+        left = items.select("order", "year", F.col("item").alias("src"))
+        right = items.select("order", F.col("item").alias("dst"))
+        return left.join(right, "order").where(F.col("src") < F.col("dst"))
+    sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("_n"))
+    large = sizes.where(F.col("_n") > chunk).select(
+        "order", F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_parts")
+    )
+    sized = items.join(large, "order", "left").withColumn(
+        "_parts", F.coalesce(F.col("_parts"), F.lit(1))
+    )
+    left = sized.select(
+        "order",
+        "year",
+        F.col("item").alias("src"),
+        F.pmod(F.xxhash64("item"), F.col("_parts").cast("long")).cast("int").alias("_salt"),
+    )
+    right = sized.select(
+        "order",
+        F.col("item").alias("dst"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_salt"),
+    )
+    return (
+        left.join(right, ["order", "_salt"])
+        .where(F.col("src") < F.col("dst"))
+        .select("order", "year", "src", "dst")
+    )
 
 
 def pair_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS) -> DataFrame:

@@ -253,3 +253,12 @@ def test_weighted_path_takes_cheaper_longer_route(spark):
     assert [r.place for r in got] == ["A", "B", "C", "D"] and got[-1].cost == 3.0
     assert G.weighted_shortest_path(wadj, "A", "Y").count() == 0
     assert G.weighted_shortest_path(wadj, "Q", "A").count() == 0
+
+
+def test_large_orders_are_split_without_changing_pairs(spark):
+    # Made-up orders: one with 40 items (split into 5 chunks of 8) and two small ones.
+    rows = [(1, 1995, i) for i in range(40)] + [(2, 1996, 3), (2, 1996, 7), (3, 1997, 5)]
+    items = spark.createDataFrame(rows, "order long, year int, item long")
+    got = sorted(tuple(r) for r in orders.basket_pairs(items, chunk=8).collect())
+    want = sorted((1, 1995, a, b) for a in range(40) for b in range(a + 1, 40)) + [(2, 1996, 3, 7)]
+    assert got == sorted(want)
