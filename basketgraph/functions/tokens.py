@@ -38,9 +38,14 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space characters removed at the ends of a cell: space, tab, line feed,
+# vertical tab, form feed and carriage return (the class the separator matches).
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove white space at both ends of a string."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove white space at both ends of a string (a character trim, no regex)."""
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def split_cell(cell: str | Column, delimiter: str = DELIMITER) -> Column:
