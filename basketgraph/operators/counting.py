@@ -18,6 +18,7 @@ from basketgraph.functions.counts import period_total
 
 
 def period_column(period) -> str:
+    """Name of the count column of a period, such as ``y2019``."""
     return f"y{period}"
 
 

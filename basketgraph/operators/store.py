@@ -185,6 +185,7 @@ def score_edges(
 
 
 def relationship_columns(periods: Sequence[int] = YEARS) -> list[str]:
+    """Columns of a stored relationship: endpoints, yearly counts and scores."""
     return ["src", "dst", *_store_cols(periods), *[f"closeness{p}" for p in periods], "closeness"]
 
 

@@ -33,10 +33,12 @@ EXPLORE_EDGES = "src != 'Scala' or dst != 'Sublime Text'"
 
 
 def node_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The vertex file ``node_batch`` of a folder, counts as text."""
     return read_table(spark, folder, "node_batch")
 
 
 def edge_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The edge file ``edge_batch`` of a folder, counts as text."""
     return read_table(spark, folder, "edge_batch")
 
 
@@ -192,6 +194,7 @@ def scored_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upserted_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored nodes of a folder with its vertex batch upserted by label."""
     batch = S.vertex_properties(node_file(spark, folder))
     return S.upsert_vertices(batch, read_table(spark, folder, "stored_nodes"))
 
@@ -276,6 +279,7 @@ def store_load(
 
 
 def snap_quarantine(spark: SparkSession, snap: snapshots.Snapshot) -> DataFrame:
+    """Edge rows a snapshot's load refused, with their reason."""
     return spark.read.parquet(f"{snap.path}/quarantine")
 
 

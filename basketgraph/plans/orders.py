@@ -185,11 +185,13 @@ def part_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def part_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Both directions of every part pair bought in one order."""
     pairs = basket_pairs(part_items(spark, folder)).select("src", "dst")
     return G.adjacency(pairs, directed=False)
 
 
 def part_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct part keys of the dated orders, single-part orders included."""
     return part_items(spark, folder).select(F.col("item").alias("id")).distinct()
 
 
@@ -212,6 +214,7 @@ def part_graph_bfs_levels(spark: SparkSession, folder: str, start: int | None =
 
 
 def _default_ends(spark: SparkSession, folder: str, source, target) -> tuple:
+    """Fill a missing source or target with the two smallest part keys."""
     if source is None or target is None:
         smallest = _smallest_parts(spark, folder, 2)
         source = smallest[0] if source is None else source

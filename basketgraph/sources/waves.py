@@ -88,6 +88,7 @@ SURVEY_YEARS: tuple[int, ...] = tuple(w.year for w in SURVEY_WAVES)
 
 
 def wave_table_name(year: int) -> str:
+    """Table name of the wave of a year."""
     return f"wave_{year}"
 
 
