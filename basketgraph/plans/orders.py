@@ -25,6 +25,7 @@ from basketgraph.operators import counting as C
 from basketgraph.operators import graph as G
 from basketgraph.operators.ordering import top_k
 from basketgraph.plans.survey import score_pairs
+from basketgraph.session import cut_lineage
 from basketgraph.sources.tables import read_table, spread_small_input
 
 # Order years that form the periods of the order graphs.
@@ -184,39 +185,47 @@ def part_graph_edges(spark: SparkSession, folder: str) -> DataFrame:
     return pair_table(part_items(spark, folder))
 
 
-def part_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+def part_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ``order, year, item`` rows of the part graph, written once.
+
+    The searches read them several times (default end points, vertices and
+    the adjacency), so they are materialized instead of re-joining orders and
+    line items for each use.
+    """
+    return cut_lineage(part_items(spark, folder))
+
+
+def part_adjacency(items: DataFrame) -> DataFrame:
     """Both directions of every part pair bought in one order."""
-    pairs = basket_pairs(part_items(spark, folder)).select("src", "dst")
-    return G.adjacency(pairs, directed=False)
+    return G.adjacency(basket_pairs(items).select("src", "dst"), directed=False)
 
 
-def part_vertices(spark: SparkSession, folder: str) -> DataFrame:
+def part_vertices(items: DataFrame) -> DataFrame:
     """Distinct part keys of the dated orders, single-part orders included."""
-    return part_items(spark, folder).select(F.col("item").alias("id")).distinct()
+    return items.select(F.col("item").alias("id")).distinct()
 
 
-def _smallest_parts(spark: SparkSession, folder: str, n: int) -> list[int]:
-    rows = part_vertices(spark, folder).orderBy("id").limit(n).collect()
+def _smallest_parts(items: DataFrame, n: int) -> list[int]:
+    rows = part_vertices(items).orderBy("id").limit(n).collect()
     return [r["id"] for r in rows]
 
 
 def part_graph_bfs_levels(spark: SparkSession, folder: str, start: int | None = None) -> DataFrame:
     """New parts per breadth-first level from part 0 (or the smallest part key)."""
-    verts = part_vertices(spark, folder)
+    items = part_graph(spark, folder)
+    verts = part_vertices(items)
     if start is None:
-        start = 0 if not verts.where(F.col("id") == 0).isEmpty() else _smallest_parts(spark, folder, 1)[0]
-    levels = G.bfs_levels(
-        part_adjacency(spark, folder), verts.where(F.col("id") == F.lit(start)), undirected=True
-    )
+        start = 0 if not verts.where(F.col("id") == 0).isEmpty() else _smallest_parts(items, 1)[0]
+    levels = G.bfs_levels(part_adjacency(items), verts.where(F.col("id") == F.lit(start)), undirected=True)
     if not levels:
         return spark.createDataFrame([], "level int, new_vertices bigint")
     return G.level_sizes(levels)
 
 
-def _default_ends(spark: SparkSession, folder: str, source, target) -> tuple:
+def _default_ends(items: DataFrame, source, target) -> tuple:
     """Fill a missing source or target with the two smallest part keys."""
     if source is None or target is None:
-        smallest = _smallest_parts(spark, folder, 2)
+        smallest = _smallest_parts(items, 2)
         source = smallest[0] if source is None else source
         target = smallest[-1] if target is None else target
     return source, target
@@ -226,11 +235,12 @@ def part_shortest_paths(
     spark: SparkSession, folder: str, source: int | None = None, target: int | None = None
 ) -> DataFrame:
     """Every fewest-hop path between two parts, keys joined by ','."""
-    source, target = _default_ends(spark, folder, source, target)
+    items = part_graph(spark, folder)
+    source, target = _default_ends(items, source, target)
     starts = spark.createDataFrame([(source,)], "id bigint")
     targets = spark.createDataFrame([(target,)], "id bigint")
     return G.fewest_hop_paths(
-        part_adjacency(spark, folder), starts, targets, max_hops=None, separator=",", undirected=True
+        part_adjacency(items), starts, targets, max_hops=None, separator=",", undirected=True
     )
 
 
@@ -238,6 +248,6 @@ def part_path_steps(
     spark: SparkSession, folder: str, source: int | None = None, target: int | None = None
 ) -> DataFrame:
     """One unweighted shortest path between two parts as ``step, place, cost`` rows."""
-    source, target = _default_ends(spark, folder, source, target)
-    return G.shortest_path_steps(part_adjacency(spark, folder), source, target, undirected=True)
-
+    items = part_graph(spark, folder)
+    source, target = _default_ends(items, source, target)
+    return G.shortest_path_steps(part_adjacency(items), source, target, undirected=True)

@@ -177,11 +177,12 @@ def test_weighted_path_is_least_cost(spark, sf_dir):
 
 
 def test_part_graph_paths_match_python_search(spark, small_dir):
-    adj_rows = orders.part_adjacency(spark, small_dir).collect()
+    items = orders.part_items(spark, small_dir)
+    adj_rows = orders.part_adjacency(items).collect()
     adj = defaultdict(set)
     for r in adj_rows:
         adj[r.src].add(r.dst)
-    verts = sorted({r.id for r in orders.part_vertices(spark, small_dir).collect()})
+    verts = sorted({r.id for r in orders.part_vertices(items).collect()})
     src, dst = verts[0], verts[1]
     want = [p.replace(" -> ", ",") for p in python_all_shortest(
         {k: {str(x) for x in v} for k, v in ((str(k), v) for k, v in adj.items())}, str(src), {str(dst)}
@@ -198,10 +199,11 @@ def test_part_graph_paths_match_python_search(spark, small_dir):
 
 def test_part_levels_sum_to_component(spark, small_dir):
     levels = orders.part_graph_bfs_levels(spark, small_dir).collect()
+    items = orders.part_items(spark, small_dir)
     adj = defaultdict(set)
-    for r in orders.part_adjacency(spark, small_dir).collect():
+    for r in orders.part_adjacency(items).collect():
         adj[r.src].add(r.dst)
-    verts = {r.id for r in orders.part_vertices(spark, small_dir).collect()}
+    verts = {r.id for r in orders.part_vertices(items).collect()}
     start = 0 if 0 in verts else min(verts)
     seen, q = {start}, deque([start])
     while q:
