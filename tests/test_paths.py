@@ -257,6 +257,50 @@ def test_weighted_path_takes_cheaper_longer_route(spark):
     assert G.weighted_shortest_path(wadj, "Q", "A").count() == 0
 
 
+def python_best_simple_path(adj, source, target):
+    """Least (cost, hops, names) over every simple path, by enumeration."""
+    best = None
+
+    def walk(path, cost):
+        nonlocal best
+        u = path[-1]
+        if u == target:
+            key = (cost, len(path), path)
+            if best is None or key < best:
+                best = key
+            return
+        for v, w in adj[u]:
+            if v not in path:
+                walk(path + [v], cost + w)
+
+    walk([source], 0.0)
+    return best
+
+
+@pytest.mark.parametrize("seed", [4, 5, 6])
+def test_weighted_path_matches_enumeration(spark, seed):
+    # Integer weights from a tiny range make many routes cost exactly the same.
+    rnd = random.Random(seed)
+    names = [f"v{i}" for i in range(8)]
+    rows = {}
+    for _ in range(14):
+        s, d = rnd.sample(names, 2)
+        rows[tuple(sorted((s, d)))] = float(rnd.randint(1, 3))
+    adj = defaultdict(list)
+    for (s, d), w in rows.items():
+        adj[s].append((d, w))
+        adj[d].append((s, w))
+    wadj = _weighted(spark, [(s, d, w) for (s, d), w in sorted(rows.items())])
+    for target in names[1:]:
+        want = python_best_simple_path(adj, "v0", target)
+        got = G.weighted_shortest_path(wadj, "v0", target).orderBy("step").collect()
+        if want is None:
+            assert got == []
+            continue
+        assert [r.place for r in got] == want[2]
+        assert got[-1].cost == want[0]
+
+
 def test_large_orders_are_split_without_changing_pairs(spark):
     # Made-up orders: one with 40 items (split into 5 chunks of 8) and two small ones.
     rows = [(1, 1995, i) for i in range(40)] + [(2, 1996, 3), (2, 1996, 7), (3, 1997, 5)]
