@@ -128,6 +128,18 @@ def guard_basket_size(baskets_df: DataFrame, max_items: int | None, items: str =
     return baskets_df.where(F.when(too_big, F.raise_error(message)).otherwise(F.lit(True)))
 
 
+def _positions(items: str) -> Column:
+    """``_i, src`` for each basket position.
+
+    The outer form is used on purpose: for a plain ``posexplode`` the optimizer
+    adds a "basket not empty" filter and pushes it down to the scan, where it
+    tokenizes every sheet a second time. An empty basket instead gives one row
+    with a null position, and the later-items ``slice`` of a null position is
+    null, so that row yields no pair.
+    """
+    return F.posexplode_outer(items).alias("_i", "src")
+
+
 def pairs(
     baskets_df: DataFrame,
     keys: Sequence[str] = ("Respondent", "year"),
@@ -141,7 +153,7 @@ def pairs(
     ``max_items`` makes the job fail on a larger basket rather than drop it.
     """
     baskets_df = guard_basket_size(baskets_df, max_items, items)
-    first = baskets_df.select(*keys, items, F.posexplode(items).alias("_i", "src"))
+    first = baskets_df.select(*keys, items, _positions(items))
     return first.select(
         *keys,
         "src",
@@ -159,7 +171,7 @@ def items_and_pairs(
     One generator feeds both the item counts and the pair counts, so a single
     aggregate over ``(src, dst)`` yields both from one scan of the baskets.
     """
-    first = baskets_df.select(*keys, items, F.posexplode(items).alias("_i", "src"))
+    first = baskets_df.select(*keys, items, _positions(items))
     later = F.concat(
         F.array(F.lit(None).cast("string")), F.slice(items, F.col("_i") + 2, F.size(items))
     )

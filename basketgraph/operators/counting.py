@@ -76,8 +76,20 @@ def edge_counts(pair_rows: DataFrame, periods: Sequence, period_col: str = "year
     return spread_by_period(pair_rows, ["src", "dst"], periods, period_col, with_total=with_total)
 
 
+def explode_items(baskets_df: DataFrame, keys: Sequence[str], items: str = "items",
+                  name: str = "name") -> DataFrame:
+    """``<keys>, <name>`` once per basket item.
+
+    ``explode_outer`` plus a null check on the output keeps the optimizer from
+    pushing a "basket not empty" filter down to the scan, which would tokenize
+    each sheet twice; baskets never hold a null item.
+    """
+    exploded = baskets_df.select(*keys, F.explode_outer(items).alias(name))
+    return exploded.where(F.col(name).isNotNull())
+
+
 def basket_item_counts(baskets_df: DataFrame, periods: Sequence, period_col: str = "year",
                        items: str = "items", name: str = "name") -> DataFrame:
     """``<name>, y<period>..., total``: baskets holding each item, per period."""
-    exploded = baskets_df.select(period_col, F.explode(items).alias(name))
+    exploded = explode_items(baskets_df, [period_col], items, name)
     return spread_by_period(exploded, [name], periods, period_col, with_total=True)

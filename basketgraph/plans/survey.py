@@ -106,14 +106,20 @@ def survey_pair_closeness(spark: SparkSession, folder: str) -> DataFrame:
     return pair_closeness(read_harmonized(spark, folder), FIELDS, SURVEY_YEARS)
 
 
-def score_pairs(edges: DataFrame, items: DataFrame, item_col: str) -> DataFrame:
-    """Add ``closeness = total / min(item total of src, item total of dst)``."""
+def score_pairs(edges: DataFrame, items: DataFrame, item_col: str, how: str = "inner") -> DataFrame:
+    """Add ``closeness = total / min(item total of src, item total of dst)``.
+
+    ``how="left"`` is for edges whose endpoints all have an item row (both
+    counted from the same baskets): it returns the same rows as the inner join
+    but infers no not-null filter on the edge side, so an edge plan that shares
+    its aggregate with ``items`` stays identical to it and is computed once.
+    """
     left = items.select(F.col(item_col).alias("src"), F.col("total").alias("_l"))
     right = items.select(F.col(item_col).alias("dst"), F.col("total").alias("_r"))
     cols = edges.columns
     return (
-        edges.join(left, "src")
-        .join(right, "dst")
+        edges.join(left, "src", how)
+        .join(right, "dst", how)
         .select(*cols, overlap_coefficient("total", "_l", "_r").alias("closeness"))
     )
 
@@ -259,7 +265,7 @@ HLL_LG_K = 16
 def approx_item_respondents(spark: SparkSession, folder: str, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct respondents per item and year, from mergeable HLL sketches."""
     bk = _all_baskets(spark, folder)
-    exploded = bk.select("Respondent", "year", F.explode("items").alias("name"))
+    exploded = C.explode_items(bk, ["Respondent", "year"])
     return exploded.groupBy("name", "year").agg(
         F.round(F.hll_sketch_estimate(F.hll_sketch_agg("Respondent", lg_k))).cast("double").alias("respondents")
     )
@@ -309,7 +315,17 @@ def pair_closeness(
     ``src, dst, y<period>..., total, closeness``.
     """
     bk = B.baskets(responses, fields, keys, drop_empty=False)
-    both = C.edge_counts(B.items_and_pairs(bk, keys), periods, period_col, with_total=True)
-    edges = both.where(F.col("dst").isNotNull())
-    items = both.where(F.col("dst").isNull()).select(F.col("src").alias("name"), "total")
-    return score_pairs(edges, items, "name")
+    # Items and pairs are told apart by a flag the aggregate computes, not by a
+    # filter on the ``dst`` key: a key filter would be pushed below the
+    # aggregate into each branch, leaving three different scans, while a flag
+    # filter leaves one shuffle that the edge and both item sides reuse.
+    both = (
+        B.items_and_pairs(bk, keys)
+        .where(F.col("src").isNotNull())
+        .groupBy("src", "dst")
+        .agg(*C.period_counts(period_col, periods), F.max(F.col("dst").isNull()).alias("_item"))
+        .withColumn("total", period_total([C.period_column(p) for p in periods]))
+    )
+    edges = both.where(~F.col("_item")).drop("_item")
+    items = both.where(F.col("_item")).select(F.col("src").alias("name"), "total")
+    return score_pairs(edges, items, "name", how="left")
