@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -51,3 +51,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = df.checkpoint(eager=True)
     out._basketgraph_checkpointed = True
     return out
+
+
+def cut_lineage_counted(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``cut_lineage`` that also returns the named aggregates of ``df``.
+
+    The aggregates are observed while the checkpoint is written, so control
+    values such as "how many rows" come back with no second job over the
+    written data. They are gathered in the final stage, where Spark merges each
+    partition's values once even when tasks are retried.
+    """
+    obs = Observation()
+    out = cut_lineage(df.observe(obs, *[c.alias(k) for k, c in aggregates.items()]))
+    return out, obs.get
