@@ -152,12 +152,18 @@ def score_edges(
     nodes: DataFrame,
     periods: Sequence[int] = YEARS,
     eps: float = ZERO_COUNT_DIVISOR,
+    how: str = "inner",
 ) -> DataFrame:
     """Attach endpoint counts and compute yearly and overall overlap scores.
 
     ``edges`` has ``src, dst, y<period>...``; ``nodes`` has one row per
     ``label`` with ``year<period>...`` and ``total``. An edge whose endpoint is
     not a node is dropped by the inner joins.
+
+    ``how="left"`` is for edges whose endpoints are all nodes (both counted
+    from the same sheets): the rows are the same, but no not-null filter is
+    inferred on the edge side, so edges and nodes that are selections of one
+    aggregate keep identical plans and the aggregate runs once.
     """
     store = _store_cols(periods)
     left = nodes.select(
@@ -171,7 +177,7 @@ def score_edges(
         F.col("total").alias("_R"),
     )
     weight = period_total(_file_cols(periods))
-    joined = edges.join(left, "src").join(right, "dst")
+    joined = edges.join(left, "src", how).join(right, "dst", how)
     return joined.select(
         "src",
         "dst",

@@ -186,23 +186,35 @@ def vertex_and_edge_tables(
     ``materialize`` the aggregate (one row per item or pair) is checkpointed, so
     two separate writes still read the raw waves only once.
     """
-    rows = B.tokens_and_pairs(read_harmonized(spark, folder))
-    both = C.spread_by_period(rows, ["kind", "a", "b"], SURVEY_YEARS)
+    # Tokens are never null, so the filter drops nothing; stating it here puts
+    # the not-null filter that joins on the vertex name infer below the
+    # aggregate for both tables alike, so their plans stay identical.
+    rows = B.tokens_and_pairs(read_harmonized(spark, folder)).where(F.col("b").isNotNull())
+    # The two tables are told apart by a flag the aggregate computes, not by a
+    # filter on the ``kind`` key: a key filter is pushed below the aggregate,
+    # so each table would scan and tokenize the waves on its own.
+    both = rows.groupBy("kind", "a", "b").agg(
+        *C.period_counts("year", SURVEY_YEARS), F.max(F.col("kind") == 1).alias("_pair")
+    )
     if materialize:
         both = cut_lineage(both)
-    vertices = both.where(F.col("kind") == 0).select(
+    vertices = both.where(~F.col("_pair")).select(
         F.col("b").alias("name"), F.col("a").alias("type"), *YEAR_COLS
     )
-    edges = both.where(F.col("kind") == 1).select(
+    edges = both.where(F.col("_pair")).select(
         F.col("a").alias("src"), F.col("b").alias("dst"), *YEAR_COLS
     )
     return vertices, edges
 
 
 def survey_to_scored_graph(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw waves to the scored relationship table a store load would hold."""
+    """Raw waves to the scored relationship table a store load would hold.
+
+    Every pair item is also one of its sheet's tokens, so each edge endpoint
+    has a node and the left joins of ``score_edges`` drop nothing.
+    """
     vertices, edges = vertex_and_edge_tables(spark, folder)
-    return score_edges(edges, survey_nodes(vertices), SURVEY_YEARS)
+    return score_edges(edges, survey_nodes(vertices), SURVEY_YEARS, how="left")
 
 
 def survey_ingestion(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

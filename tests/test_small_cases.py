@@ -221,6 +221,22 @@ def test_no_python_evaluation_in_survey_plan(spark, sf_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["survey_pair_closeness", "survey_to_scored_graph"])
+def test_scored_survey_jobs_read_each_wave_once(spark, sf_dir, name):
+    """Items, pairs and both endpoint sides come from one shared aggregate.
+
+    The waves are scanned once, and the two generators that turn sheets into
+    tokens and pairs appear once in the final plan, not once per side.
+    """
+    from basketgraph.plans import survey
+
+    df = getattr(survey, name)(spark, sf_dir)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == len(SURVEY_WAVES)
+    assert final.count("Generate ") == 2
+
+
 def test_top_k_plans_without_full_sort(spark, sf_dir):
     from basketgraph.plans import graph_files
 
