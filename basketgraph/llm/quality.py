@@ -161,12 +161,12 @@ def _sample_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([rows.column(1), pa.array(blobs, pa.binary())], names=["votes", "inputs"])
 
 
-def _judge(batches: Iterator[pa.RecordBatch], scorer: Scorer, column: str) -> Iterator[pa.RecordBatch]:
+def _judge(batches: Iterator[pa.RecordBatch], scorer: Scorer, column: str, into: str) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets in text_blocks(batches, column):
         counts, measures, shapes = measure(data, offsets)
         odds = _inputs(measures, shapes) @ scorer.weights + scorer.offset
         score = np.where(counts > 0, 1 / (1 + np.exp(np.clip(odds, -30, 30))), 0.0)
-        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*rows.schema.names, "quality"])
+        yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(score)], names=[*rows.schema.names, into])
 
 
 def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = 4000) -> Scorer:
@@ -191,14 +191,14 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample: int = 4000) ->
     return fit_scorer(inputs, np.array([bad[v] for v in rows.column("votes").to_pylist()]))
 
 
-def score_quality(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> DataFrame:
-    """Add ``quality`` (0 bad to 1 good) to every row; a text without words has 0.
+def score_quality(docs: DataFrame, scorer: Scorer, text_col: str = "text", into: str = "quality") -> DataFrame:
+    """Add the column ``into`` (0 bad to 1 good) to every row; a text without words has 0.
 
-    The columns of ``docs`` stay as they are; one called ``quality`` is replaced.
+    The columns of ``docs`` stay as they are; one that is called ``into`` is replaced.
     """
-    docs = docs.drop("quality")
-    schema = docs.withColumn("quality", F.lit(None).cast("double")).schema
-    return docs.mapInArrow(partial(_judge, scorer=scorer, column=text_col), schema)
+    docs = docs.drop(into)
+    schema = docs.withColumn(into, F.lit(None).cast("double")).schema
+    return docs.mapInArrow(partial(_judge, scorer=scorer, column=text_col, into=into), schema)
 
 
 def document_quality(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:

@@ -268,6 +268,11 @@ class Encoder:
         return self.word_ids[spans(self.word_at[place], counts)], total[first]
 
 
+def default_model() -> str:
+    """The file ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def load_vocabulary(path: str) -> tuple[Vocabulary, list[bytes]]:
     """Read a byte-pair ``.model`` file with byte fallback: its vocabulary, and the bytes of every id."""
     from sentencepiece import SentencePieceProcessor
@@ -338,11 +343,10 @@ def decode_ids(encoded: DataFrame, texts: list[bytes], ids_col: str = "token_ids
 def tokenized_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Token ids of every text of ``documents``, and whether they decode to the same text.
 
-    ``model`` is a SentencePiece file; by default ``piece_bpe_32k.model`` in the
-    folder that the environment variable TOKENIZER_DIR names.
+    ``model`` is the path of a SentencePiece file, by default that of ``default_model``.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    vocabulary, texts = load_vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    vocabulary, texts = load_vocabulary(model or default_model())
     decoded = decode_ids(encode_texts(docs, vocabulary), texts)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("restored"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketgraph.session import scratch_folder
 
@@ -16,3 +17,17 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def with_row_ids(docs: DataFrame, id_col: str, text_col: str, name: str) -> DataFrame:
+    """Add the column ``name``: a number for each row, unique and never null, in the order of the ids.
+
+    Where the ids are unique and not null, they are the numbers. Otherwise the
+    rows are sorted by id and text, null ids last, and numbered.
+    """
+    ids = docs.select(F.col(id_col).cast("long").alias("id"))
+    if ids.groupBy("id").count().where("id is null or count > 1").isEmpty():
+        return docs.withColumn(name, F.col(id_col).cast("long"))
+    order = [F.asc_nulls_last(F.col(id_col).cast("long")), F.asc_nulls_last(text_col)]
+    rows = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return saved(rows.withColumn(name, F.monotonically_increasing_id()), "row-ids")
