@@ -16,7 +16,7 @@ R-tree, in cells of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,12 +28,16 @@ from basketgraph.llm.components import components
 from basketgraph.llm.tables import saved
 from basketgraph.llm.words import LOWER, Words, mix, text_blocks
 
-#: Coordinates of a point: groups of n-gram hashes.
-GROUPS = 64
+#: Coordinates of a point: groups of n-gram hashes. The R-tree's own points add up FOLD of them in each.
+GROUPS, FOLD = 512, 8
 #: Members that one R-tree cell takes from each side.
 CELL = 2048
 #: Entries of an R-tree leaf.
 LEAF = 32
+#: Bytes kept of each n-gram's hash where two sets are compared.
+HASH_BYTES = 5
+#: Bits of the filter that tells for which ids a set is needed, and bits in each of its parts.
+FILTER_BITS, FILTER_PART = 1 << 23, 1 << 15
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,31 +140,54 @@ def _blobs(values: np.ndarray, first: np.ndarray, width: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """Each text's set as bytes, and its point."""
-    for rows, data, offsets in text_blocks(batches):
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bit for each remainder of an id, set where an id has it; always a megabyte."""
+    at = F.pmod("id", F.lit(FILTER_BITS))
+    parts = ids.groupBy(F.floor(at / FILTER_PART).alias("part")).agg(F.bitmap_construct_agg(at % FILTER_PART))
+    bits = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
+    for part, some in parts.collect():
+        bits[part] = np.frombuffer(some, np.uint8)
+    return bits.ravel()
+
+
+def _filtered(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.column(0).fill_null(0).to_numpy() & (FILTER_BITS - 1)
+        yield batch.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+
+def _sets(batches: Iterator[pa.RecordBatch], words: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The set as bytes, and the point, of each text whose id passes the filter."""
+    for rows, data, offsets in text_blocks(_filtered(batches, bits)):
         grams, first = ngram_sets(data, offsets, words)
         text = np.repeat(np.arange(len(rows)), np.diff(first))
         cell = text * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64)
         points = np.bincount(cell, minlength=len(rows) * GROUPS).astype(np.int32)
+        short = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column(0),
                 pa.array(np.diff(first)),
                 _blobs(points, np.arange(len(rows) + 1) * GROUPS, 4),
-                _blobs(grams, first, 8),
+                _blobs(short, first, HASH_BYTES),
             ],
             names=["id", "n", "point", "grams"],
         )
 
 
+def _hashes(blob: pa.BinaryScalar) -> np.ndarray:
+    short = np.frombuffer(blob.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+    out = np.zeros((len(short), 8), np.uint8)
+    out[:, :HASH_BYTES] = short
+    return out.view(np.uint64).ravel()
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets reach the similarity."""
     for batch in batches:
         keep = np.zeros(len(batch), dtype=bool)
         for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-            a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = np.concatenate((a, b))
+            both = np.concatenate((_hashes(x), _hashes(y)))
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             keep[i] = 100 * shared >= percent * (len(both) - shared)
@@ -196,25 +223,42 @@ class RTree:
 def _cell_pairs(table: pa.Table, percent: int) -> pa.Table:
     """Pairs of one cell which may be similar and are not connected yet."""
     ids, part, comp, n = (table.column(c).to_numpy() for c in ("id", "part", "component", "n"))
-    points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32).reshape(-1, GROUPS)
+    points = _points(table.column("point"))
+    folded = points.reshape(len(points), FOLD, -1).sum(axis=1, dtype=np.int32)
     left = np.flatnonzero(part == part.min())
     right = np.flatnonzero(part == part.max())
-    tree = RTree(points[right], n[right])
+    tree = RTree(folded[right], n[right])
     pairs: list[np.ndarray] = []
     for i in left:
-        near = right[tree.search(points[i], n[i], percent)]
+        near = right[tree.search(folded[i], n[i], percent)]
         near = near[(comp[near] != comp[i]) & ((ids[near] > ids[i]) | (part[near] != part[i]))]
+        near = near[np.minimum(points[near], points[i]).sum(axis=1) >= _needed(n[near], n[i], percent)]
         pairs.append(np.stack((np.full(len(near), ids[i]), ids[near])))
     a, b = np.concatenate(pairs, axis=1)
     return pa.table({"a": pa.array(np.minimum(a, b)), "b": pa.array(np.maximum(a, b))})
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    x = sets.select(F.col("id").alias("a"), F.col("grams").alias("x"))
-    y = sets.select(F.col("id").alias("b"), F.col("grams").alias("y"))
+def _points(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.int32).reshape(-1, GROUPS)
+
+
+def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Keep the pairs whose points allow the similarity."""
+    for batch in batches:
+        shared = np.minimum(_points(batch.column(2)), _points(batch.column(3))).sum(axis=1)
+        sizes = _points(batch.column(2)).sum(axis=1), _points(batch.column(3)).sum(axis=1)
+        yield batch.select([0, 1]).filter(pa.array(shared >= _needed(*sizes, percent)))
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, column: str, keep: Callable, percent: int) -> DataFrame:
+    """The pairs (a, b) that ``keep`` lets pass, given the ``column`` of both. Only sets with a pair move."""
+    pairs = saved(pairs, "ngram-pairs")
+    bits = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = sets.select("id", column)
+    sets = sets.mapInArrow(partial(_filtered, bits=bits), sets.schema)
+    x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
-    return both.mapInArrow(partial(_similar, percent=percent), "a long, b long")
+    return both.mapInArrow(partial(keep, percent=percent), "a long, b long")
 
 
 def _still_apart(members: DataFrame, sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
@@ -281,15 +325,14 @@ def ngram_components(
     members = shared.join(hubs, "key").select("id", (-F.col("top.col2")).alias("hub")).distinct()
     members = saved(members, "ngram-members")
 
-    wanted = texts.join(members.select("id").distinct(), "id", "left_semi")
-    sets = saved(
-        wanted.mapInArrow(partial(_sets, words=words), "id long, n long, point binary, grams binary"),
-        "ngram-sets",
-    )
+    # The texts stay where they are: a filter of fixed size goes to them. The few sets it lets pass
+    # without need meet no pair.
+    sets = partial(_sets, words=words, bits=_id_filter(members))
+    sets = saved(texts.mapInArrow(sets, "id long, n long, point binary, grams binary"), "ngram-sets")
     to_hub = members.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-    links = saved(_verified(to_hub.distinct(), sets, percent), "ngram-links")
-    linked = components(links)
-    rest = _verified(_still_apart(members, sets, linked, percent), sets, percent)
+    to_hub = _compared(to_hub.distinct(), sets, "point", _possible, percent)
+    linked = components(_compared(to_hub, sets, "grams", _similar, percent))
+    rest = _compared(_still_apart(members, sets, linked, percent), sets, "grams", _similar, percent)
     joined = components(linked.union(rest))
 
     reached = classes.join(joined.withColumnRenamed("vertex", "first"), "first", "left").select(
