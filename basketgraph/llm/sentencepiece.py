@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,10 @@ from basketgraph.llm.words import mix, rolling, spans, text_blocks
 MARK = "▁"
 #: Slots of the tables that remember which pieces may follow each other.
 SLOTS_BITS = 20
-#: Distinct words whose ids a Python worker remembers.
-REMEMBERED = 1 << 20
-_encoders: dict[int, Encoder] = {}
+#: Distinct words whose ids a task remembers.
+REMEMBERED = 1 << 19
+#: Blocks of text whose new words are encoded together: the more words of a length, the less each costs.
+TOGETHER = 16
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -92,11 +94,10 @@ class Vocabulary:
         codes = np.array(sorted(pairs), np.int64)
         self.pairs, self.pair_ranks = codes, np.array([pairs[c] for c in codes.tolist()], np.int64)
         self.characters = np.unique(np.array([ord(p) for p in texts if len(p) == 1], np.uint64))
-        self.digest = hash((tuple(texts), unigram, first))
 
 
 class Encoder:
-    """A vocabulary with what a Python worker has learned from it so far."""
+    """A vocabulary with what a task has learned from it so far."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.v = vocabulary
@@ -290,14 +291,12 @@ def load_vocabulary(path: str) -> tuple[Vocabulary, list[bytes]]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, column: str) -> Iterator[pa.RecordBatch]:
-    encoder = _encoders.setdefault(vocabulary.digest, Encoder(vocabulary))
-    for batch in batches:
+    encoder = Encoder(vocabulary)
+    for some in batched(text_blocks(batches, column), TOGETHER):
         if len(encoder.words) > REMEMBERED:
             encoder.forget()
-        # Words are learned for a whole batch at once: the more of a length, the less each costs.
-        blocks = [(rows, *encoder.read(data, offsets)) for rows, data, offsets in text_blocks([batch], column)]
-        if blocks:
-            encoder.learn()
+        blocks = [(rows, *encoder.read(data, offsets)) for rows, data, offsets in some]
+        encoder.learn()
         for rows, keys, first in blocks:
             ids, ends = encoder.ids(keys, first)
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids))

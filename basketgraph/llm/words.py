@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Bytes of text handled at once; a longer text is handled alone, and whole.
-BLOCK_BYTES = 1 << 20
+#: Bytes and rows of text handled at once; a longer text is handled alone, and whole.
+BLOCK_BYTES, BLOCK_ROWS = 1 << 19, 2048
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,6 +58,7 @@ def text_blocks(
         row = 0
         while row < len(batch):
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
+            end = min(end, row + BLOCK_ROWS)
             yield (
                 batch.slice(row, end - row),
                 data[offsets[row] : offsets[end]],
