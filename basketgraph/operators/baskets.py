@@ -115,19 +115,6 @@ def baskets(
     return computed.select(*keys, F.explode(kept).alias("items"))
 
 
-def guard_basket_size(baskets_df: DataFrame, max_items: int | None, items: str = "items") -> DataFrame:
-    """Fail the job if a basket holds more than ``max_items`` items.
-
-    Pairs grow quadratically with basket size; this check runs inside the
-    tasks (no extra job) and raises instead of silently truncating a basket.
-    """
-    if max_items is None:
-        return baskets_df
-    too_big = F.size(items) > F.lit(max_items)
-    message = F.concat(F.lit(f"basket larger than {max_items} items: "), F.size(items).cast("string"))
-    return baskets_df.where(F.when(too_big, F.raise_error(message)).otherwise(F.lit(True)))
-
-
 def _positions(items: str) -> Column:
     """``_i, src`` for each basket position.
 
@@ -144,15 +131,12 @@ def pairs(
     baskets_df: DataFrame,
     keys: Sequence[str] = ("Respondent", "year"),
     items: str = "items",
-    max_items: int | None = None,
 ) -> DataFrame:
     """Every pair of positions ``i < j`` of each basket: ``<keys>, src, dst``.
 
     With sorted, distinct baskets this is every unordered pair once, ``src < dst``.
     With first-seen baskets ``src`` is the item the sheet named first.
-    ``max_items`` makes the job fail on a larger basket rather than drop it.
     """
-    baskets_df = guard_basket_size(baskets_df, max_items, items)
     first = baskets_df.select(*keys, items, _positions(items))
     return first.select(
         *keys,

@@ -19,12 +19,16 @@ from basketgraph.functions.scores import DISTANCE_SCALE
 from basketgraph.operators import graph as G
 from basketgraph.operators import store as S
 from basketgraph.operators.ordering import top_k
+from basketgraph.plans import survey
 from basketgraph.session import scratch_folder
 from basketgraph.sources import files, snapshots
 from basketgraph.sources.tables import read_table
 
 YEAR_COLS = [f"y{y}" for y in S.YEARS]
 
+NODE_SCHEMA = "name string, type string, y2017 string, y2018 string, y2019 string"
+EDGE_SCHEMA = "src string, dst string, y2017 string, y2018 string, y2019 string"
+
 # The search the exploration job answers: how Scala reaches the IDE Sublime
 # Text without their direct edge.
 EXPLORE_FROM = "id = 'Scala'"
@@ -33,13 +37,13 @@ EXPLORE_EDGES = "src != 'Scala' or dst != 'Sublime Text'"
 
 
 def node_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The vertex file ``node_batch`` of a folder, counts as text."""
-    return read_table(spark, folder, "node_batch")
+    """The vertex file ``node_batch`` of a folder under its declared columns, counts as text."""
+    return spark.read.schema(NODE_SCHEMA).parquet(f"{folder.rstrip('/')}/node_batch.parquet")
 
 
 def edge_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The edge file ``edge_batch`` of a folder, counts as text."""
-    return read_table(spark, folder, "edge_batch")
+    """The edge file ``edge_batch`` of a folder under its declared columns, counts as text."""
+    return spark.read.schema(EDGE_SCHEMA).parquet(f"{folder.rstrip('/')}/edge_batch.parquet")
 
 
 def cast_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,9 +139,12 @@ def bfs_paths(
     return G.fewest_hop_paths(adj, starts, targets, max_hops, undirected=undirected)
 
 
-def graph_exploration(spark: SparkSession, folder: str) -> DataFrame:
-    """How Scala reaches the IDE Sublime Text without their direct edge, as fewest-hop paths."""
-    return explore(spark, folder).paths
+def graph_exploration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How Scala reaches the IDE Sublime Text without their direct edge, as fewest-hop paths.
+
+    The paths and both rankings are written under ``output``, see :func:`explore`.
+    """
+    return explore(spark, folder, output or scratch_folder(spark, "exploration")).paths
 
 
 @dataclass(frozen=True)
@@ -147,14 +154,23 @@ class Exploration:
     bottom_edges: DataFrame
 
 
-def explore(spark: SparkSession, folder: str) -> Exploration:
-    """The exploration job: paths of the search plus the vertex and edge rankings."""
+def explore(spark: SparkSession, folder: str, output: str) -> Exploration:
+    """The exploration job: paths of the search and the vertex and edge rankings, written as Parquet.
+
+    Each goes to the folder of its name under ``output``, which must not exist yet.
+    """
     vertices = graph_vertices(node_file(spark, folder))
     edges = graph_edges(edge_file(spark, folder))
     # The direct pair is excluded in both directions.
     no_direct = f"({EXPLORE_EDGES}) and (src != 'Sublime Text' or dst != 'Scala')"
-    paths = bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, no_direct, undirected=True)
-    return Exploration(paths, top_vertices(spark, folder), bottom_edges(spark, folder))
+    reports = {
+        "paths": bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, no_direct, undirected=True),
+        "top_vertices": top_vertices(spark, folder),
+        "bottom_edges": bottom_edges(spark, folder),
+    }
+    for name, report in reports.items():
+        report.write.parquet(f"{output}/{name}")
+    return Exploration(**{n: spark.read.schema(r.schema).parquet(f"{output}/{n}") for n, r in reports.items()})
 
 
 def directed_bfs_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,33 +263,60 @@ def load_batch(
     endpoints with ``by_key=True``. Refused edge rows come back with a reason.
     """
     nodes = S.upsert_vertices(S.vertex_properties(node_batch), stored_nodes)
+    return LoadResult(nodes, *load_edges(edge_batch, nodes, stored_edges, by_key))
+
+
+def load_edges(
+    edge_batch: DataFrame, nodes: DataFrame, stored_edges: DataFrame, by_key: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The stored edges with a batch merged in, and the batch rows refused, with the reason."""
     scored = S.score_edges(S.accepted_edges(S.parsed_edges(edge_batch), nodes), nodes)
     merge = S.merge_edges_by_key if by_key else S.merge_edges
-    return LoadResult(nodes, merge(stored_edges, scored), S.edge_quarantine(edge_batch, nodes))
+    return merge(stored_edges, scored), S.edge_quarantine(edge_batch, nodes)
 
 
 def store_load(
     spark: SparkSession, folder: str, store_root: str, by_key: bool = False
 ) -> StoreLoad:
-    """Upsert the batch into the stored graph and publish a new snapshot.
+    """Load a folder's vertex and edge files into the store; see :func:`load_into_store`.
 
-    Refuses the load if the upserted labels are not unique. Refused edge rows
-    are written next to the snapshot with their reason. Nodes and edges are
-    written to a fresh folder, and the snapshot becomes visible only after both
-    are written, so a stopped load leaves the previous snapshot current.
+    A store without a snapshot begins as the folder's ``stored_nodes`` and ``stored_edges``.
     """
-    result = load_batch(
+    current = snapshots.latest_snapshot(spark, store_root)
+    return load_into_store(
+        spark,
+        store_root,
         node_file(spark, folder),
         edge_file(spark, folder),
-        read_table(spark, folder, "stored_nodes"),
-        read_table(spark, folder, "stored_edges"),
+        current.nodes(spark) if current else read_table(spark, folder, "stored_nodes"),
+        current.edges(spark) if current else read_table(spark, folder, "stored_edges"),
         by_key,
     )
-    S.require_unique(result.nodes, "label")
+
+
+def load_into_store(
+    spark: SparkSession,
+    store_root: str,
+    node_batch: DataFrame,
+    edge_batch: DataFrame,
+    stored_nodes: DataFrame,
+    stored_edges: DataFrame,
+    by_key: bool = False,
+) -> StoreLoad:
+    """Upsert a batch into the stored graph and publish a new snapshot.
+
+    Refuses the load if the upserted labels are not unique. Refused edge rows
+    are written next to the snapshot with their reason. Nodes are written first
+    and read back for everything that follows. The snapshot becomes visible only
+    after all is written, so a stopped load leaves the previous one current.
+    """
     snap = snapshots.new_snapshot_path(store_root)
-    snapshots.write_table(result.nodes, snap, "nodes")
-    snapshots.write_table(result.edges, snap, "edges")
-    snapshots.write_table(result.quarantine, snap, "quarantine")
+    snapshots.write_table(S.upsert_vertices(S.vertex_properties(node_batch), stored_nodes), snap, "nodes")
+    nodes = snap.nodes(spark)
+    S.require_unique(nodes, "label")
+    edges, refused = load_edges(edge_batch, nodes, stored_edges, by_key)
+    snapshots.write_table(edges, snap, "edges")
+    snapshots.write_table(refused, snap, "quarantine")
     snapshots.publish(spark, store_root, snap)
     return StoreLoad(snap, snap_quarantine(spark, snap))
 
@@ -289,6 +332,21 @@ def graph_store_load(spark: SparkSession, folder: str, store_root: str | None =
     return store_load(spark, folder, root).snapshot.edges(spark)
 
 
+def repeated_store_loads(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Load the batch files, then the survey's own graph, into one store; returns its edges."""
+    root = store_root or scratch_folder(spark, "graph-store-repeated")
+    first = store_load(spark, folder, root).snapshot
+    text = [F.col(c).cast("string").alias(c) for c in YEAR_COLS]
+    return load_into_store(
+        spark,
+        root,
+        survey.vertex_table(spark, folder).select("name", "type", *text),
+        survey.edge_table(spark, folder).select("src", "dst", *text),
+        first.nodes(spark),
+        first.edges(spark),
+    ).snapshot.edges(spark)
+
+
 def merge_edges_by_key(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Store load that replaces relationships by their endpoints; returns the new edges."""
     root = store_root or scratch_folder(spark, "graph-store-by-key")

@@ -8,14 +8,12 @@ survey respondent, and the order year is its period. Two graphs are built:
 * the part graph: items are the order's ``l_partkey`` values.
 
 An order's basket is held as distinct ``(order, year, item)`` rows, never
-collected into one array: pairs come from a self-join on the order key (with
-optional salting of large orders), and every count is a ``groupBy`` with
-map-side partial aggregation.
+collected into one array: pairs come from a self-join on the order key, and
+every count is a ``groupBy`` with map-side partial aggregation.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +24,7 @@ from basketgraph.operators import graph as G
 from basketgraph.operators.ordering import top_k
 from basketgraph.plans.survey import score_pairs
 from basketgraph.session import cut_lineage
-from basketgraph.sources.tables import read_table, spread_small_input
+from basketgraph.sources.tables import read_table
 
 # Order years that form the periods of the order graphs.
 ORDER_YEARS: tuple[int, ...] = (1995, 1996, 1997)
@@ -43,10 +41,10 @@ def dated_orders(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_
     """``order, year`` for orders dated within the years.
 
     The date range is a plain comparison on ``o_orderdate``, so it reaches the
-    Parquet scan as a pushed filter.
+    Parquet scan as a pushed filter. Its bounds are local times, which the
+    session's time zone does not move.
     """
-    lo = _dt.datetime(min(years), 1, 1)
-    hi = _dt.datetime(max(years) + 1, 1, 1)
+    lo, hi = f"{min(years)}-01-01 00:00:00", f"{max(years) + 1}-01-01 00:00:00"
     orders = read_table(spark, folder, "orders")
     return orders.where(
         (F.col("o_orderdate") >= F.lit(lo).cast("timestamp_ntz"))
@@ -58,7 +56,7 @@ def dated_orders(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_
 
 def order_lines(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_YEARS) -> DataFrame:
     """``order, year, part`` for every line item of a dated order."""
-    lines = spread_small_input(read_table(spark, folder, "lineitem")).select(
+    lines = read_table(spark, folder, "lineitem").select(
         F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")
     )
     return dated_orders(spark, folder, years).join(lines, "order")
@@ -94,47 +92,16 @@ def part_items(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_YE
     )
 
 
-def basket_pairs(items: DataFrame, chunk: int | None = None) -> DataFrame:
+def basket_pairs(items: DataFrame) -> DataFrame:
     """``order, year, src, dst`` for every pair of distinct items of one order, ``src < dst``.
 
-    By default this is a self-join on the order key, fed by one shuffle that
-    both sides reuse. An order holding a large share of all rows is also large
-    in bytes, and adaptive execution splits its partition on both join sides.
-
-    An order with n items yields n(n-1)/2 pairs, so an order that is small on
-    disk can still make one heavy task. Pass ``chunk`` to split every order
-    with more than ``chunk`` items: the ``src`` side is spread over
-    ceil(n / chunk) salts by item hash and the ``dst`` side is copied once per
-    salt. This costs two extra shuffles of the items, so it is opt-in for data
-    known to hold such orders.
+    The distinct items are written once and joined with themselves. Both sides
+    read one exchange that stands directly under the join, so adaptive execution
+    can split the partition of an order that holds a large share of all rows.
     """
-    if chunk is None:
-        left = items.select("order", "year", F.col("item").alias("src"))
-        right = items.select("order", F.col("item").alias("dst"))
-        return left.join(right, "order").where(F.col("src") < F.col("dst"))
-    sizes = items.groupBy("order").agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > chunk).select(
-        "order", F.ceil(F.col("_n") / F.lit(chunk)).cast("int").alias("_parts")
-    )
-    sized = items.join(large, "order", "left").withColumn(
-        "_parts", F.coalesce(F.col("_parts"), F.lit(1))
-    )
-    left = sized.select(
-        "order",
-        "year",
-        F.col("item").alias("src"),
-        F.pmod(F.xxhash64("item"), F.col("_parts").cast("long")).cast("int").alias("_salt"),
-    )
-    right = sized.select(
-        "order",
-        F.col("item").alias("dst"),
-        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_salt"),
-    )
-    return (
-        left.join(right, ["order", "_salt"])
-        .where(F.col("src") < F.col("dst"))
-        .select("order", "year", "src", "dst")
-    )
+    items = cut_lineage(items).select("order", "year", "item")
+    left, right = items.withColumnRenamed("item", "src"), items.withColumnRenamed("item", "dst")
+    return left.join(right, ["order", "year"]).where(F.col("src") < F.col("dst"))
 
 
 def pair_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS) -> DataFrame:
@@ -151,7 +118,7 @@ def item_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS, name: str =
 
 def order_attribute_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Attribute pairs bought in the same orders: yearly counts, total and overlap coefficient."""
-    items = attribute_items(spark, folder)
+    items = cut_lineage(attribute_items(spark, folder))
     return score_pairs(pair_table(items), item_table(items).select("id", "total"), "id")
 
 
@@ -215,7 +182,7 @@ def part_graph_bfs_levels(spark: SparkSession, folder: str, start: int | None =
     items = part_graph(spark, folder)
     verts = part_vertices(items)
     if start is None:
-        start = 0 if not verts.where(F.col("id") == 0).isEmpty() else _smallest_parts(items, 1)[0]
+        start = 0 if not verts.where(F.col("id") == 0).isEmpty() else next(iter(_smallest_parts(items, 1)), None)
     levels = G.bfs_levels(part_adjacency(items), verts.where(F.col("id") == F.lit(start)), undirected=True)
     if not levels:
         return spark.createDataFrame([], "level int, new_vertices bigint")
@@ -223,9 +190,9 @@ def part_graph_bfs_levels(spark: SparkSession, folder: str, start: int | None =
 
 
 def _default_ends(items: DataFrame, source, target) -> tuple:
-    """Fill a missing source or target with the two smallest part keys."""
+    """Fill a missing source or target with the two smallest part keys; without parts they stay None."""
     if source is None or target is None:
-        smallest = _smallest_parts(items, 2)
+        smallest = _smallest_parts(items, 2) or [None]
         source = smallest[0] if source is None else source
         target = smallest[-1] if target is None else target
     return source, target
@@ -250,4 +217,6 @@ def part_path_steps(
     """One unweighted shortest path between two parts as ``step, place, cost`` rows."""
     items = part_graph(spark, folder)
     source, target = _default_ends(items, source, target)
+    if source is None:
+        return spark.createDataFrame([], "step int, place bigint, cost double")
     return G.shortest_path_steps(part_adjacency(items), source, target, undirected=True)

@@ -16,8 +16,8 @@ from basketgraph.streaming import counts
 
 def wave_sources(folder: str) -> dict[int, str]:
     """Streaming source path of each wave table of a folder."""
-    # A glob, so a wave stored as one file or as a folder of part files streams alike.
-    return {s.year: f"{folder.rstrip('/')}/{wave_table_name(s.year)}.parquet*" for s in SURVEY_WAVES}
+    # A glob of exactly this name, so a wave stored as one file or as a folder of part files streams alike.
+    return {s.year: f"{folder.rstrip('/')}/{wave_table_name(s.year)}.parque[t]" for s in SURVEY_WAVES}
 
 
 def streaming_item_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ shuffled, and years are spread into columns in the same aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.functions.scores import DISTANCE_SCALE, distance, overlap_coefficient
@@ -20,7 +20,7 @@ from basketgraph.operators.ordering import top_k, with_positions
 from basketgraph.operators.store import latest_per_label, score_edges
 from basketgraph.sources import files
 from basketgraph.sources.tables import read_table
-from basketgraph.sources.waves import FIELDS, SURVEY_WAVES, SURVEY_YEARS, read_harmonized
+from basketgraph.sources.waves import FIELDS, SURVEY_WAVES, SURVEY_YEARS, parse_exports, read_harmonized
 from basketgraph.session import cut_lineage, scratch_folder
 
 YEAR_COLS = [f"y{y}" for y in SURVEY_YEARS]
@@ -268,18 +268,22 @@ def duplicate_respondents(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-# Sketch size for distinct counts: 2^16 registers give a relative standard
-# error of about 0.4%, so a 2% bound holds with a wide margin, and small sets
-# are counted exactly by the sketch's list mode.
+# Sketch size of the estimated pair counts: 2^16 registers give a relative standard
+# error of about 0.4%, so a 2% bound holds with a wide margin.
 HLL_LG_K = 16
 
 
-def approx_item_respondents(spark: SparkSession, folder: str, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct respondents per item and year, from mergeable HLL sketches."""
+# Entries of a theta sketch, as a power of two. Smaller sets are counted exactly;
+# for larger ones the relative standard error is about 0.4%.
+THETA_LG_K = 16
+
+
+def approx_item_respondents(spark: SparkSession, folder: str, lg_k: int = THETA_LG_K) -> DataFrame:
+    """Estimated distinct respondents per item and year, from mergeable theta sketches."""
     bk = _all_baskets(spark, folder)
     exploded = C.explode_items(bk, ["Respondent", "year"])
     return exploded.groupBy("name", "year").agg(
-        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("Respondent", lg_k))).cast("double").alias("respondents")
+        F.theta_sketch_estimate(F.theta_sketch_agg("Respondent", lg_k)).cast("double").alias("respondents")
     )
 
 
@@ -341,3 +345,23 @@ def pair_closeness(
     edges = both.where(~F.col("_item")).drop("_item")
     items = both.where(F.col("_item")).select(F.col("src").alias("name"), "total")
     return score_pairs(edges, items, "name", how="left")
+
+
+def closest_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` closest partners of every survey item (ties: larger total, then name).
+
+    Ranks are cut to ``k`` before rows are exchanged, so an item with very many
+    partners sends at most ``k`` of them from each task.
+    """
+    pairs = survey_pair_closeness(spark, folder).select("src", "dst", "total", "closeness")
+    both = pairs.toDF("name", "partner", "total", "closeness").union(
+        pairs.select("dst", "src", "total", "closeness")
+    )
+    order = Window.partitionBy("name").orderBy(F.desc("closeness"), F.desc("total"), "partner")
+    ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("name", "rank", "partner", "total", "closeness")
+
+
+def csv_survey_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheets of the CSV exports in ``survey_csv``, harmonized like the yearly waves."""
+    return parse_exports(read_table(spark, folder, "survey_csv"))

@@ -8,16 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer files than the cluster has slots.
-
-    Tokenizing and pair generation are CPU-heavy and run where the rows are
-    read; a handful of unsplittable files would leave most cores idle. With
-    many input files (the normal case at scale) the plan is left unchanged.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
-    return df

@@ -8,15 +8,16 @@ wave lacks the field. Columns are always matched by name, never by position.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from basketgraph.sources import files
-from basketgraph.sources.tables import spread_small_input
 
 # Harmonized multi-select fields, in the order a sheet is read.
 FIELDS: tuple[str, ...] = ("language", "database", "platform", "ide", "framework", "os")
@@ -141,4 +142,33 @@ def read_harmonized(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Read and harmonize all waves of a folder in one step."""
-    return spread_small_input(harmonize(read_waves(spark, folder, specs, fmt), specs, fields))
+    return harmonize(read_waves(spark, folder, specs, fmt), specs, fields)
+
+
+def parse_exports(
+    lines: DataFrame, specs: Sequence[WaveSpec] = SURVEY_WAVES, fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Harmonize header CSV exports that are held as ``file, line_no, line`` rows.
+
+    Line 1 of a file is its header, and the first four characters of its name are
+    the survey year. Every line is parsed where it is, by its own file's header,
+    so a file of any size is read in parallel. Empty fields, quoted or not, are
+    null. Only the distinct headers reach the Spark driver.
+    """
+    year = F.substring("file", 1, 4).cast("int")
+    heads = lines.where("line_no = 1").select("file", F.col("line").alias("header"), year.alias("year"))
+    sheets = lines.where("line_no > 1").join(heads, "file")
+    by_year = {s.year: s for s in specs}
+    parts = []
+    for header, wave in sorted(map(tuple, heads.select("header", "year").distinct().collect())):
+        if wave not in by_year:
+            continue
+        names = next(csv.reader([header]))
+        schema = StructType([StructField(n, StringType()) for n in names])
+        own = sheets.where((F.col("header") == header) & (F.col("year") == wave))
+        cells = own.select(F.from_csv("line", schema.simpleString(), {"escape": '"'}).alias("c"))
+        texts = cells.select(*[F.when(F.col("c")[n] != "", F.col("c")[n]).alias(n) for n in names])
+        parts.append(harmonize_wave(texts, by_year[wave], fields))
+    if not parts:
+        raise ValueError("no export has a header of the given waves")
+    return reduce(DataFrame.unionByName, parts)

@@ -30,12 +30,14 @@ def stream_waves(
     spark: SparkSession,
     sources: Mapping[int, str],
     specs: Sequence[WaveSpec] = SURVEY_WAVES,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Harmonized sheets of every wave, as one streaming DataFrame.
 
     ``sources`` maps a wave year to a Parquet path (a folder that new files
     are added to, or a glob). Each wave keeps its own schema until harmonized.
+    A batch takes all files that have arrived, or at most ``files_per_batch``;
+    every batch publishes the whole count table, so few large ones cost least.
     """
     parts = []
     for spec in specs:
@@ -43,12 +45,10 @@ def stream_waves(
             continue
         path = sources[spec.year]
         schema = spark.read.parquet(path).schema
-        raw = (
-            spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path)
-        )
-        parts.append(harmonize_wave(raw, spec, FIELDS))
+        reader = spark.readStream.schema(schema)
+        if files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        parts.append(harmonize_wave(reader.parquet(path), spec, FIELDS))
     if not parts:
         raise ValueError("no wave source given")
     return reduce(DataFrame.unionByName, parts)

@@ -301,10 +301,36 @@ def test_weighted_path_matches_enumeration(spark, seed):
         assert got[-1].cost == want[0]
 
 
-def test_large_orders_are_split_without_changing_pairs(spark):
-    # Made-up orders: one with 40 items (split into 5 chunks of 8) and two small ones.
+def test_order_pairs_join_one_exchange_that_can_be_split(spark):
     rows = [(1, 1995, i) for i in range(40)] + [(2, 1996, 3), (2, 1996, 7), (3, 1997, 5)]
     items = spark.createDataFrame(rows, "order long, year int, item long")
-    got = sorted(tuple(r) for r in orders.basket_pairs(items, chunk=8).collect())
-    want = sorted((1, 1995, a, b) for a in range(40) for b in range(a + 1, 40)) + [(2, 1996, 3, 7)]
-    assert got == sorted(want)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = orders.basket_pairs(items)
+        got = sorted(tuple(r) for r in pairs.collect())
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == sorted([(1, 1995, a, b) for a in range(40) for b in range(a + 1, 40)] + [(2, 1996, 3, 7)])
+    final = plan.split("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("ENSURE_REQUIREMENTS") >= 1
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
+def test_order_years_do_not_depend_on_the_time_zone(spark, tmp_folder, zone):
+    rows = "select stack(4, 1L, '1994-12-31 23:59:59', 2L, '1995-01-01 00:00:00', 3L, '1997-12-31 23:59:59', 4L, '1998-01-01 00:00:00')"
+    table = spark.sql(rows).toDF("o_orderkey", "at").selectExpr("o_orderkey", "cast(at as timestamp_ntz) o_orderdate")
+    table.write.parquet(f"{tmp_folder}/orders.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert sorted(map(tuple, orders.dated_orders(spark, tmp_folder).collect())) == [(2, 1995), (3, 1997)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_searches_of_an_empty_part_graph_give_no_rows(spark, small_dir, tmp_folder):
+    for name in ("orders", "lineitem"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").where("false").write.parquet(f"{tmp_folder}/{name}.parquet")
+    for search in (orders.part_graph_bfs_levels, orders.part_shortest_paths, orders.part_path_steps):
+        assert search(spark, tmp_folder).collect() == []

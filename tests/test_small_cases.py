@@ -251,14 +251,6 @@ def test_order_filter_reaches_the_scan(spark, sf_dir):
     assert "PushedFilters" in plan and "o_orderdate" in plan.split("PushedFilters")[1][:200]
 
 
-def test_basket_guard_raises_instead_of_truncating(spark):
-    df = spark.createDataFrame([(1, 2019, "a;b;c;d")], "Respondent long, year int, f string")
-    bk = B.baskets(df, ["f"])
-    assert B.pairs(bk, max_items=4).count() == 6
-    with pytest.raises(Exception, match="basket larger than 3 items"):
-        B.pairs(bk, max_items=3).count()
-
-
 def _python_basket(cells):
     import re
 
