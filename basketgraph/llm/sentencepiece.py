@@ -339,6 +339,19 @@ def decode_ids(encoded: DataFrame, texts: list[bytes], ids_col: str = "token_ids
     return encoded.mapInArrow(partial(_decode, texts=texts, column=ids_col), schema)
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, texts: list[bytes], text_col: str = "text"
+) -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one pass: each task runs one Python worker instead of two."""
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _decode(_encode(batches, vocabulary, text_col), texts, "token_ids")
+
+    docs = docs.drop("token_ids", "decoded")
+    schema = docs.withColumns({"token_ids": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("string")})
+    return docs.mapInArrow(both, schema.schema)
+
+
 def tokenized_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Token ids of every text of ``documents``, and whether they decode to the same text.
 
@@ -346,6 +359,6 @@ def tokenized_documents(spark: SparkSession, folder: str, model: str | None = No
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     vocabulary, texts = load_vocabulary(model or default_model())
-    decoded = decode_ids(encode_texts(docs, vocabulary), texts)
+    decoded = encode_and_decode(docs, vocabulary, texts)
     same = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("restored"))
