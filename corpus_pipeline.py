@@ -13,7 +13,7 @@ from basketgraph.llm.mixing import mix_sources
 from basketgraph.llm.ngram_join import ngram_components
 from basketgraph.llm.quality import fit_quality, score_quality
 from basketgraph.llm.radix_dedup import identical_texts
-from basketgraph.llm.sentencepiece import decode_ids, default_model, encode_texts, load_vocabulary
+from basketgraph.llm.sentencepiece import default_model, encode_and_decode, load_vocabulary
 from basketgraph.llm.tables import saved, with_row_ids
 
 #: A number for each row while a stage compares rows.
@@ -49,7 +49,7 @@ def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Each document with its ``token_ids``, and whether they decode to its text (``restored``)."""
     vocabulary, pieces = load_vocabulary(default_model())
     docs = docs.drop("token_ids", "decoded", "restored")
-    decoded = decode_ids(encode_texts(docs, vocabulary), pieces)
+    decoded = encode_and_decode(docs, vocabulary, pieces)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select(*docs.columns, "token_ids", restored.alias("restored"))
 
