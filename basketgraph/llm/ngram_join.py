@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketgraph.llm.components import components
-from basketgraph.llm.tables import saved
+from basketgraph.llm.tables import for_each_row, saved
 from basketgraph.llm.words import LOWER, Words, mix, text_blocks
 
 #: Coordinates of a point: groups of n-gram hashes. The R-tree's own points add up FOLD of them in each.
@@ -346,5 +346,9 @@ def ngram_components(
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Components of ``documents`` whose three-word shingle sets are at least 90 % similar."""
-    return ngram_components(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=90)
+    """Components of ``documents`` whose three-word shingle sets are at least 90 % similar.
+
+    Rows with a null or repeated id are documents of their own.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return for_each_row(partial(ngram_components, words=3, percent=90), docs, "component_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketgraph.llm.tables import saved
+from basketgraph.llm.tables import for_each_row, saved
 from basketgraph.session import cut_lineage_counted
 
 #: Bytes compared in the first round; every further round compares WIDER times as many.
@@ -78,7 +78,14 @@ def identical_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of identical texts in ``documents``, with each text's SHA-256 digest for later lookups."""
+    """Groups of identical texts in ``documents``, with each text's SHA-256 digest for later lookups.
+
+    Rows with a null or repeated id are documents of their own; a null id is the smallest.
+    """
+
+    def digested(docs: DataFrame) -> DataFrame:
+        digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+        return identical_texts(docs).join(digests, "doc_id")
+
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    digests = docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
-    return identical_texts(docs).join(digests, "doc_id")
+    return for_each_row(digested, docs, "keep_id", nulls_last=False)

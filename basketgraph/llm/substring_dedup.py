@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketgraph.llm.tables import saved
+from basketgraph.llm.tables import for_each_row, saved
 from basketgraph.llm.words import Words, mix, text_blocks
 
 #: Words of the sequences among which a window's anchor is chosen.
@@ -200,9 +200,15 @@ def repeated_passages_removed(spark: SparkSession, folder: str, length: int = 20
     """What is left of each text of ``documents`` without passages that occur earlier.
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256``, the digest
-    of the kept words joined by a space.
+    of the kept words joined by a space. Rows with a null or repeated id are
+    documents of their own; null ids come last.
     """
-    found = find_repeats(spark.read.parquet(f"{folder}/documents.parquet"), length=length)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return for_each_row(partial(_digests_of_rest, length=length), docs)
+
+
+def _digests_of_rest(docs: DataFrame, length: int) -> DataFrame:
+    found = find_repeats(docs, length=length)
     changed = found.changed.select("id", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
     gone = F.col("copy") & (F.col("n_words") >= length)
     return found.texts.join(changed, "id", "left").select(

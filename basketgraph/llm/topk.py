@@ -85,8 +85,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     smaller id. Vectors that are null or empty, or hold null or non-finite
     components, take no part, and only vectors of equal length meet. Products are
     exact as long as their sums stay below 2**53; they are returned as integers,
-    rounded down. Ids are unique among the queries; candidates that repeat are
-    found repeatedly.
+    rounded down. Queries that repeat are asked once, and candidates that repeat
+    are found repeatedly. Rows with a null id take no part.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
@@ -94,11 +94,11 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     def dealt(table: DataFrame, size: int) -> tuple[DataFrame, int]:
         name, vector = (F.col(f"`{c}`") for c in table.columns[:2])
         rows = table.select(name.cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
-        rows = rows.where(_finite(F.col("vector"))).withColumn("length", F.size("vector"))
+        rows = rows.where(F.col("id").isNotNull() & _finite(F.col("vector"))).withColumn("length", F.size("vector"))
         blocks = max(1, -(-rows.count() // size))
         return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
 
-    left, query_blocks = dealt(queries, QUERIES)
+    left, query_blocks = dealt(queries.dropDuplicates(), QUERIES)
     right, candidate_blocks = dealt(candidates, CANDIDATES)
     every = F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1)))
     left = left.withColumnRenamed("block", "query_block").withColumn("block", every)
