@@ -28,7 +28,7 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts, that with the largest id."""
-    rows = with_row_ids(docs, "doc_id", "text", ROW)
+    rows = with_row_ids(docs, "doc_id", "text", ROW, nulls_last=False)
     kept = identical_texts(rows, ROW).where("kept").select(ROW)
     return rows.join(kept, ROW, "left_semi").select(*docs.columns)
 
