@@ -25,6 +25,8 @@ BEGINNINGS = (4, 5, 6, None)
 FEATURE_BITS = 21
 #: Steps of the chain that are taken for many stretches of text at once.
 STRETCH = 32
+#: Words whose states a step of the fit holds in memory at once.
+FIT_WORDS = 1 << 18
 #: Separators: all ASCII characters but letters.
 NOT_LETTERS = np.array([c < 128 and not chr(c).isalpha() for c in range(256)])
 
@@ -136,6 +138,13 @@ def _token_labels(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np
     return label & by
 
 
+def _blocks(first: np.ndarray) -> list[tuple[slice, np.ndarray]]:
+    """Cut the texts into blocks of about FIT_WORDS words: the block's words, and where its texts begin."""
+    cuts = np.unique(np.searchsorted(first, np.arange(0, first[-1], FIT_WORDS), "right") - 1)
+    ends = np.append(cuts[1:], len(first) - 1)
+    return [(slice(first[a], first[b]), first[a : b + 1] - first[a]) for a, b in zip(cuts, ends)]
+
+
 def fit(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 25) -> Model:
     """Fit the chain to labelled texts by gradient steps on its likelihood."""
     size = 1 << FEATURE_BITS
@@ -147,23 +156,28 @@ def fit(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray, rounds: int = 2
     begins[first[:-1][np.diff(first) > 0]] = True
     before = np.concatenate(([0.0], label[:-1])) * ~begins
     seen = np.array([((1 - before) * (1 - label)).sum(), ((1 - before) * label).sum(), (before * (1 - label)).sum(), (before * label).sum()])
+    blocks = _blocks(first)
     used = np.unique(slots)
     square, square_changes = np.zeros(size), np.zeros(4)
     for _ in range(rounds):
-        steps, ahead, behind = _chain(weights[slots].sum(axis=0), first, changes)
-        both = ahead * behind
-        p = both[1] / both.sum(axis=0)
-        gap = label - p
-        slope = sum(np.bincount(kind, gap, size) for kind in slots) - 0.02 * weights
-        previous = np.concatenate(([[1.0], [0.0]], ahead[:, :-1]), axis=1)
-        previous[:, begins] = [[1.0], [0.0]]
-        pair = np.stack([previous[i] * steps[2 * i + j] * behind[j] for i in (0, 1) for j in (0, 1)])
-        slope_changes = seen - (pair / pair.sum(axis=0)).sum(axis=1) - 0.1 * changes
+        slope, slope_changes = -0.02 * weights, seen - 0.1 * changes
+        for words, starts in blocks:
+            own = slots[:, words]
+            steps, ahead, behind = _chain(weights[own].sum(axis=0), starts, changes)
+            both = ahead * behind
+            gap = label[words] - both[1] / both.sum(axis=0)
+            for kind in own:
+                slope += np.bincount(kind, gap, size)
+            previous = np.concatenate(([[1.0], [0.0]], ahead[:, :-1]), axis=1)
+            previous[:, begins[words]] = [[1.0], [0.0]]
+            pair = np.stack([previous[i] * steps[2 * i + j] * behind[j] for i in (0, 1) for j in (0, 1)])
+            slope_changes = slope_changes - (pair / pair.sum(axis=0)).sum(axis=1)
         square[used] += slope[used] ** 2
         square_changes += slope_changes**2
         weights[used] += slope[used] / np.sqrt(square[used] + 1e-6)
         changes += 0.3 * slope_changes / np.sqrt(square_changes + 1e-6)
-    x = _evidence(marginals(weights[slots].sum(axis=0), first, changes), first)
+    likely = [marginals(weights[slots[:, words]].sum(axis=0), starts, changes) for words, starts in blocks]
+    x = _evidence(np.concatenate(likely), first)
     a, b = 1.0, 0.0
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a * x + b, -30, 30)))
