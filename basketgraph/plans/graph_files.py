@@ -34,6 +34,8 @@ EDGE_SCHEMA = "src string, dst string, y2017 string, y2018 string, y2019 string"
 EXPLORE_FROM = "id = 'Scala'"
 EXPLORE_TO = "id = 'Sublime Text' and type = 'ide'"
 EXPLORE_EDGES = "src != 'Scala' or dst != 'Sublime Text'"
+# The same without the direct pair in either direction.
+EXPLORE_INDIRECT = f"({EXPLORE_EDGES}) and (src != 'Sublime Text' or dst != 'Scala')"
 
 
 def node_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +114,7 @@ def _vertex_ids(vertices: DataFrame) -> DataFrame:
     return vertices.select("id").distinct()
 
 
-def bfs_paths(
+def bfs_places(
     vertices: DataFrame,
     edges: DataFrame,
     from_expr: str,
@@ -121,7 +123,7 @@ def bfs_paths(
     max_hops: int = G.MAX_HOPS,
     undirected: bool = False,
 ) -> DataFrame:
-    """Fewest-hop paths between vertex rows matching two predicates, over filtered edges.
+    """Fewest-hop paths, as arrays of ids, between vertex rows matching two predicates.
 
     Edges are followed from ``src`` to ``dst`` and both endpoints must be
     vertices. Predicates test vertex rows; the walk is over distinct ids.
@@ -136,7 +138,31 @@ def bfs_paths(
     )
     starts = vertices.where(F.expr(from_expr)).select("id").distinct()
     targets = vertices.where(F.expr(to_expr)).select("id").distinct()
-    return G.fewest_hop_paths(adj, starts, targets, max_hops, undirected=undirected)
+    return G.fewest_hop_places(adj, starts, targets, max_hops, undirected)
+
+
+def bfs_paths(vertices: DataFrame, edges: DataFrame, *search, **options) -> DataFrame:
+    """The paths of :func:`bfs_places` as ``hops, path``, each path one text."""
+    found = bfs_places(vertices, edges, *search, **options)
+    return found.select("hops", G.path_text("places").alias("path")).distinct()
+
+
+def path_details(places: DataFrame, vertices: DataFrame, edges: DataFrame, to_expr: str) -> DataFrame:
+    """What lies on each path: the vertex rows of every place and the edge that leads to it.
+
+    A place with several vertex rows gives a row for each; the last place takes
+    only rows that match ``to_expr``. The first place has no edge.
+    """
+    steps = places.select(
+        G.path_text("places").alias("path"), F.col("hops"), "places", F.posexplode("places").alias("step", "id")
+    ).withColumn("src", F.when(F.col("step") > 0, F.get("places", F.col("step") - 1)))
+    counts = edges.select("src", F.col("dst").alias("id"), *[F.col(c).alias(f"edge{c[1:]}") for c in YEAR_COLS])
+    return (
+        steps.join(vertices, "id")
+        .where((F.col("step") < F.col("hops")) | F.expr(to_expr))
+        .join(counts, ["src", "id"], "left")
+        .select("path", "step", F.col("id").alias("name"), "type", *YEAR_COLS, *counts.columns[2:])
+    )
 
 
 def graph_exploration(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -161,10 +187,8 @@ def explore(spark: SparkSession, folder: str, output: str) -> Exploration:
     """
     vertices = graph_vertices(node_file(spark, folder))
     edges = graph_edges(edge_file(spark, folder))
-    # The direct pair is excluded in both directions.
-    no_direct = f"({EXPLORE_EDGES}) and (src != 'Sublime Text' or dst != 'Scala')"
     reports = {
-        "paths": bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, no_direct, undirected=True),
+        "paths": bfs_paths(vertices, edges, EXPLORE_FROM, EXPLORE_TO, EXPLORE_INDIRECT, undirected=True),
         "top_vertices": top_vertices(spark, folder),
         "bottom_edges": bottom_edges(spark, folder),
     }
@@ -173,6 +197,20 @@ def explore(spark: SparkSession, folder: str, output: str) -> Exploration:
     return Exploration(**{n: spark.read.schema(r.schema).parquet(f"{output}/{n}") for n, r in reports.items()})
 
 
+def graph_path_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Types and counts of the vertices and edges on each path that the exploration finds."""
+    vertices = graph_vertices(node_file(spark, folder))
+    edges = graph_edges(edge_file(spark, folder))
+    places = bfs_places(vertices, edges, EXPLORE_FROM, EXPLORE_TO, EXPLORE_INDIRECT, undirected=True)
+    return path_details(places, vertices, edges, EXPLORE_TO)
+
+
+def item_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """The most central items: PageRank of the item graph, weighted by total co-occurrence."""
+    edges = symmetrize_edges(spark, folder).select("src", "dst", period_total(YEAR_COLS).alias("weight"))
+    return G.pagerank(edges.where("weight > 0")).withColumnRenamed("id", "name")
+
+
 def directed_bfs_paths(spark: SparkSession, folder: str) -> DataFrame:
     """As the exploration search, but hops follow each edge-file row's stored direction only."""
     vertices = graph_vertices(node_file(spark, folder))

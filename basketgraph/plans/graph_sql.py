@@ -37,10 +37,10 @@ props AS (
          y2017 + y2018 + y2019 AS total
   FROM nodes),
 batch AS (
-  SELECT label, arg_max(kind, (kind, year2017, year2018, year2019)) AS kind,
-         arg_max(year2017, (kind, year2017, year2018, year2019)) AS year2017,
-         arg_max(year2018, (kind, year2017, year2018, year2019)) AS year2018,
-         arg_max(year2019, (kind, year2017, year2018, year2019)) AS year2019
+  SELECT label, arg_max_null(kind, (kind, year2017, year2018, year2019)) AS kind,
+         arg_max_null(year2017, (kind, year2017, year2018, year2019)) AS year2017,
+         arg_max_null(year2018, (kind, year2017, year2018, year2019)) AS year2018,
+         arg_max_null(year2019, (kind, year2017, year2018, year2019)) AS year2019
   FROM props GROUP BY label),
 batch_nodes AS (SELECT *, year2017 + year2018 + year2019 AS total FROM batch),
 upserted AS (

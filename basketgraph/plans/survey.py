@@ -245,14 +245,15 @@ def graph_json_export(spark: SparkSession, folder: str, output: str | None = Non
 def duplicate_respondents(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents on more than one row of a wave: rows, and distinct sheets among them.
 
-    Identical rows are first combined by a group on every column (null equal to
-    null, partial aggregation absorbs exact repeats), then counted per
-    respondent; a respondent with many rows never needs one task for all of them.
+    Sheets are compared by a SHA-256 digest of all their columns (null differs
+    from empty text), so only respondents and digests are shuffled. Repeats are
+    combined before that; a respondent with many rows never needs one task.
     """
     parts = []
     for spec in SURVEY_WAVES:
         wave = read_table(spark, folder, f"wave_{spec.year}")
-        sheets = wave.groupBy(*wave.columns).agg(F.count(F.lit(1)).alias("_copies"))
+        sheet = F.sha2(F.to_json(F.struct(*wave.columns), {"ignoreNullFields": "false"}), 256)
+        sheets = wave.groupBy(spec.respondent, sheet).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             sheets.groupBy(F.col(spec.respondent).cast("long").alias("Respondent"))
             .agg(

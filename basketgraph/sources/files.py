@@ -28,7 +28,6 @@ _CSV_READ = {
     "header": True,
     "quote": '"',
     "escape": '"',
-    "multiLine": True,
     "nullValue": _NULL_MARKER,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -41,14 +40,19 @@ def write_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_CSV_WRITE).csv(folder)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read a header CSV folder.
 
+    Fields may hold line breaks, so each file is read by one task. Pass
+    ``line_breaks=False`` where none does: large files are then split.
+
     Without a schema every column is a string named by the header. With a
     schema, columns bind by position under the declared names and types (the
     header line is skipped, not matched), as a typed reader of graph files does.
     """
-    reader = spark.read.options(**_CSV_READ)
+    reader = spark.read.options(**_CSV_READ).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", True)
     return reader.csv(folder)

@@ -6,6 +6,7 @@ import heapq
 import random
 from collections import defaultdict, deque
 
+import numpy as np
 import pytest
 
 from basketgraph.operators import graph as G
@@ -334,3 +335,54 @@ def test_searches_of_an_empty_part_graph_give_no_rows(spark, small_dir, tmp_fold
         spark.read.parquet(f"{small_dir}/{name}.parquet").where("false").write.parquet(f"{tmp_folder}/{name}.parquet")
     for search in (orders.part_graph_bfs_levels, orders.part_shortest_paths, orders.part_path_steps):
         assert search(spark, tmp_folder).collect() == []
+
+
+def test_path_details_by_hand(spark):
+    vertices = spark.createDataFrame(
+        [("A", "t", 1, 1, 1), ("B", "t", 2, 2, 2), ("B", "u", 3, 3, None), ("D", "ide", 4, 4, 4), ("D", "t", 5, 5, 5)],
+        "id string, type string, y2017 long, y2018 long, y2019 long",
+    )
+    raw = spark.createDataFrame(
+        [("B", "A", 7, 8, 9), ("B", "D", 1, None, 3)], "src string, dst string, y2017 long, y2018 long, y2019 long"
+    )
+    edges = G.symmetrize(raw, graph_files.YEAR_COLS)
+    to = "id = 'D' and type = 'ide'"
+    places = graph_files.bfs_places(vertices, edges, "id = 'A'", to, undirected=True)
+    got = [tuple(r) for r in graph_files.path_details(places, vertices, edges, to).orderBy("step", "type").collect()]
+    assert got == [
+        ("A -> B -> D", 0, "A", "t", 1, 1, 1, None, None, None),
+        ("A -> B -> D", 1, "B", "t", 2, 2, 2, 7, 8, 9),
+        ("A -> B -> D", 1, "B", "u", 3, 3, None, 7, 8, 9),
+        ("A -> B -> D", 2, "D", "ide", 4, 4, 4, 1, None, 3),
+    ]
+    nowhere = graph_files.bfs_places(vertices, edges, "id = 'A'", "id = 'Z'")
+    assert graph_files.path_details(nowhere, vertices, edges, "id = 'Z'").isEmpty()
+
+
+def solved_pagerank(edges):
+    """The exact scores, by solving the linear equations."""
+    names = sorted({s for s, _, _ in edges})
+    at = {v: i for i, v in enumerate(names)}
+    weight = np.zeros((len(names), len(names)))
+    for s, d, w in edges:
+        weight[at[d], at[s]] = w
+    flow = weight / weight.sum(axis=0)
+    scores = np.linalg.solve(np.eye(len(names)) - 0.85 * flow, np.full(len(names), 0.15 / len(names)))
+    return dict(zip(names, scores))
+
+
+def test_pagerank_solves_its_equations(spark, sf_dir):
+    star = [("hub", f"leaf{i}", i + 1) for i in range(30)]
+    edges = star + [(d, s, w) for s, d, w in star] + [("leaf3", "leaf3", 500), ("x", "y", 1), ("y", "x", 1)]
+    frame = spark.createDataFrame(edges, "src string, dst string, weight long")
+    real = graph_files.symmetrize_edges(spark, sf_dir).selectExpr("src", "dst", "y2017 + y2018 + y2019 AS w")
+    for got, want in [
+        ({r.id: r.score for r in G.pagerank(frame).collect()}, solved_pagerank(edges)),
+        (
+            {r.name: r.score for r in graph_files.item_pagerank(spark, sf_dir).collect()},
+            solved_pagerank([tuple(r) for r in real.where("w > 0").collect()]),
+        ),
+    ]:
+        assert got.keys() == want.keys() and abs(sum(got.values()) - 1) < 1e-9
+        assert all(abs(got[v] / want[v] - 1) < 1e-3 for v in want)
+    assert G.pagerank(frame.where("weight < 0")).isEmpty()

@@ -68,3 +68,37 @@ def test_small_distinct_counts_are_exact(spark, small_dir):
     exact = items.distinct().groupBy("name", "year").count().toDF("name", "year", "respondents")
     got = survey.approx_item_respondents(spark, small_dir).select(*exact.columns)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in exact.collect()}
+
+
+def test_csv_without_line_breaks_is_split(spark, tmp_folder):
+    from basketgraph.sources import files
+
+    rows = spark.range(20000).selectExpr("cast(id as string) AS a", "repeat('x, \"y\" ', 40) AS b", "'' AS c")
+    files.write_csv(rows, f"{tmp_folder}/t", single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        back = files.read_csv(spark, f"{tmp_folder}/t", line_breaks=False)
+        assert back.rdd.getNumPartitions() > 1
+        assert back.exceptAll(rows).isEmpty() and back.count() == 20000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_duplicate_respondents_by_hand(spark, small_dir, tmp_folder):
+    from pyspark.sql import functions as F
+
+    from basketgraph.plans import survey
+    from basketgraph.sources.waves import SURVEY_WAVES
+
+    for spec in SURVEY_WAVES:
+        wave = spark.read.parquet(f"{small_dir}/wave_{spec.year}.parquet").limit(0)
+        other = next(c for c in wave.columns if c != spec.respondent and wave.schema[c].dataType.simpleString() == "string")
+        # Made-up sheets: 1 once, 2 twice the same, 3 with null, empty text and null again.
+        made = spark.createDataFrame(
+            [(1, "a"), (2, "a"), (2, "a"), (3, None), (3, ""), (3, None)], "r int, o string"
+        ).select(F.col("r").alias(spec.respondent), F.col("o").alias(other))
+        wave.select(*[c for c in wave.columns if c not in made.columns]).unionByName(made, True).write.parquet(
+            f"{tmp_folder}/wave_{spec.year}.parquet"
+        )
+    got = sorted(tuple(r) for r in survey.duplicate_respondents(spark, tmp_folder).collect())
+    assert got == [(s.year, r, 2 + r // 3, 1 + r // 3) for s in SURVEY_WAVES for r in (2, 3)]
