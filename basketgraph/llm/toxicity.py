@@ -193,7 +193,9 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Words(LOWER[data], offsets, NOT_LETTERS)
         slots = np.ascontiguousarray(features(found).T)
         parts = [slots[a:b].tobytes() for a, b in zip(found.first[:-1], found.first[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.binary()), rows.column(1)], names=["slots", "toxic"])
+        yield pa.RecordBatch.from_arrays(
+            [rows.column(0), rows.column(1), pa.array(parts, pa.binary())], names=["order", "toxic", "slots"]
+        )
 
 
 def _score(batches: Iterator[pa.RecordBatch], model: Model, likely: float) -> Iterator[pa.RecordBatch]:
@@ -212,21 +214,35 @@ def _score(batches: Iterator[pa.RecordBatch], model: Model, likely: float) -> It
         )
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = 3000) -> Model:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    sample: int = 3000,
+) -> Model:
     """Fit a model to at most ``sample`` texts of each label, those with the smallest hashes of their text.
 
-    Texts without a label, empty ones and those of over 20,000 bytes are left out
-    of the fit. Without texts of both labels, every score is alike.
+    ``labels`` names the documents by ``id_col``. Texts without a label, empty
+    ones and those of over 20,000 bytes are left out of the fit. Without texts of
+    both labels, every score is alike.
+
+    The texts are picked by hash and id alone; only those picked leave their place.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("toxic"))
-    rows = rows.where("toxic is not null and octet_length(text) between 1 and 20000")
-    rows = rows.withColumn("order", F.xxhash64("text")).dropDuplicates(["order", "toxic"])
-    picked = [rows.where(F.col("toxic") == which).orderBy("order").limit(sample) for which in (True, False)]
-    texts = picked[0].union(picked[1]).select("text", "toxic").mapInArrow(_read, "slots binary, toxic boolean").toArrow()
-    parts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, len(BEGINNINGS)) for x in texts.column("slots")]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = texts.where("octet_length(text) between 1 and 20000").withColumn("order", F.xxhash64("text"))
+    marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).where("toxic is not null")
+    known = texts.select("id", "order").join(marks, "id").groupBy("order", "toxic").agg(F.min("id").alias("id"))
+    picked = [known.where(F.col("toxic") == which).orderBy("order").limit(sample) for which in (True, False)]
+    # At most two samples of short rows.
+    chosen = texts.join(F.broadcast(picked[0].union(picked[1])), ["id", "order"]).dropDuplicates(["order", "toxic"])
+    read = chosen.select("order", "toxic", "text").mapInArrow(_read, "order long, toxic boolean, slots binary")
+    found = read.toArrow().sort_by([("toxic", "descending"), ("order", "ascending")])
+    parts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, len(BEGINNINGS)) for x in found.column("slots")]
     first = np.concatenate(([0], np.cumsum([len(p) for p in parts], dtype=np.int64)))
     slots = np.concatenate(parts).T if parts else np.zeros((len(BEGINNINGS), 0), np.int32)
-    return fit(np.ascontiguousarray(slots), first, texts.column("toxic").to_numpy().astype(bool))
+    return fit(np.ascontiguousarray(slots), first, found.column("toxic").to_numpy().astype(bool))
 
 
 def score_toxicity(
@@ -250,7 +266,7 @@ def toxic_documents(spark: SparkSession, folder: str, threshold: float = 0.3) ->
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
-    model = fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = fit_toxicity(docs, labels.where(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

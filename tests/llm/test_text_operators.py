@@ -164,13 +164,13 @@ def test_toxic_words_are_found_in_texts_held_out(spark):
             words[10:13] = rng.choices(bad, k=3)
         rows.append((i, " ".join(words), int(i % 3 == 0)))
     docs = spark.createDataFrame([*rows, (300, None, None), (301, "", 0)], "doc_id long, text string, toxic int")
-    model = toxicity.fit_toxicity(docs.where("doc_id < 200"))
+    model = toxicity.fit_toxicity(docs.where("doc_id < 200"), docs)
     got = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
     assert len(got) == 302 and got[300].score == got[301].score < 0.3
     for i, text, label in rows[200:]:
         assert (got[i].score >= 0.3) == bool(label)
         assert {text[s.start : s.stop] for s in got[i].spans} <= set(bad)
-    nothing = toxicity.fit_toxicity(docs.where("false"))
+    nothing = toxicity.fit_toxicity(docs.where("false"), docs)
     assert toxicity.score_toxicity(docs, nothing).count() == 302
 
 
