@@ -1,10 +1,10 @@
 """Find license notices in texts with ordered signature rules.
 
 A text is reduced to its words, in lower case with one space between them. Every
-rule is a regular expression over that form, tried only if the rule's keywords
-occur. Where detections overlap, one that lies inside another of the same or a
-higher priority is dropped, so "lesser general public license" is not also
-reported as the general one.
+rule is a regular expression over that form, tried only where keywords occur that
+every match of it has. Where detections overlap, one that lies inside another of
+the same or a higher priority is dropped, so "lesser general public license" is
+not also reported as the general one.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from basketgraph.llm.words import text_blocks
 
 class Rule(NamedTuple):
     label: str
-    keywords: tuple[bytes, bytes]
+    keywords: tuple[bytes, ...]
+    near: bytes
     pattern: re.Pattern
     priority: int
     confidence: float
@@ -35,9 +36,10 @@ PHRASES = (
     (b"cc by nc", "cc-by-nc"),
 )
 
-#: Label, keyword and name of each license, as a pattern over lower-case words.
+#: Label, keywords and name of each license, as a pattern over lower-case words.
+#: Every match of the name has a word that begins with one of the keywords.
 NAMES = r"""
-mit | mit | (?:the )?(?:mit|expat|mit x11|x11)
+mit | mit/expat/x11 | (?:the )?(?:mit|expat|mit x11|x11)
 mit-0 | attribution | mit no attribution
 apache-1.1 | apache | apache(?: software)? license (?:version |v ?)?1 1|apache 1 1
 apache-2 | apache | apache(?: software)? license (?:version |v ?)?2(?: 0)?|apache 2(?: 0)?
@@ -48,7 +50,7 @@ gpl-2 | gpl | (?:gnu )?gpl ?v? ?2(?: 0)?
 gpl-3 | gpl | (?:gnu )?gpl ?v? ?3(?: 0)?
 gpl-2 | gplv2 | gplv2
 gpl-3 | gplv3 | gplv3
-lgpl-2 | lesser | (?:gnu )?(?:lesser|library) general public license (?:version |v ?)2(?: 0)?
+lgpl-2 | lesser/library | (?:gnu )?(?:lesser|library) general public license (?:version |v ?)2(?: 0)?
 lgpl-2.1 | lesser | (?:gnu )?lesser general public license (?:version |v ?)2 1
 lgpl-3 | lesser | (?:gnu )?lesser general public license (?:version |v ?)3(?: 0)?
 lgpl | lesser | (?:gnu )?lesser general public license
@@ -58,10 +60,10 @@ lgpl-3 | lgpl | (?:gnu )?lgpl ?v? ?3(?: 0)?
 agpl-3 | affero | (?:gnu )?affero general public license(?: (?:version |v ?)3(?: 0)?)?
 agpl-3 | agpl | (?:gnu )?agpl ?v? ?3(?: 0)?
 gfdl | documentation | (?:gnu )?free documentation license(?: (?:version |v ?)1 [123])?
-bsd-2 | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)
+bsd-2 | bsd/freebsd | (?:simplified bsd|bsd 2 clause|2 clause bsd|freebsd)
 bsd-3 | bsd | (?:modified bsd|new bsd|revised bsd|bsd 3 clause|3 clause bsd)
 bsd-4 | bsd | (?:original bsd|bsd 4 clause|4 clause bsd)
-bsd-0 | bsd | (?:zero clause bsd|bsd zero clause|0 ?bsd)
+bsd-0 | bsd/0bsd | (?:zero clause bsd|bsd zero clause|0 ?bsd)
 bsd | bsd | bsd(?: style)?
 isc | isc | isc
 mpl-1.1 | mozilla | mozilla public license (?:version |v ?)?1 1
@@ -134,7 +136,7 @@ bsl-1 | business | business source license(?: 1 1)?
 sspl-1 | server | server side public license(?: (?:version |v ?)?1)?
 elastic-2 | elastic | elastic license(?: 2 0)?
 commons-clause | clause | commons clause
-openrail | openrail | (?:creativeml |bigscience )?open ?rail(?: [ms])?
+openrail | openrail/open rail | (?:creativeml |bigscience )?open ?rail(?: [ms])?
 llama | llama | llama [1234](?: [0-9])? community license
 """
 
@@ -152,6 +154,8 @@ FORMS = (
 )
 #: The last form for names that have the word license themselves.
 FULL_NAME = r"(?:{})"
+#: Keywords of such names that also have a way of writing without a word in "licen".
+ALONE = ("apache", "unlicense", "mulan", "cecill", "unicode")
 
 #: Texts of licenses and notices that don't need a name: label, keyword, pattern, priority, confidence.
 TEXTS = (
@@ -171,6 +175,8 @@ TEXTS = (
     ("copyright", b"copyright", r"copyright (?:c )?(?:19|20)[0-9][0-9]", 0, 0.4),
 )
 
+#: A text without any of these has no detection.
+_SIGNS = (*(near for near, *_ in FORMS), *(b" " + k.encode() for k in ALONE), *(b" " + t[1] for t in TEXTS))
 
 #: The word number of a detection's start is the number of spaces before it.
 _NOT_WORDS = bytes(c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122 or 65 <= c <= 90))
@@ -183,14 +189,16 @@ def license_rules() -> list[Rule]:
     """Every license name in every form, and the license texts."""
     rules = []
     for line in NAMES.strip().splitlines():
-        label, keyword, name = line.split(" | ")
+        label, keywords, name = line.split(" | ")
         for near, form, priority, confidence in FORMS:
-            form = FULL_NAME if priority == 1 and "licen" in name else form
+            if priority == 1 and "licen" in name:
+                form, near = FULL_NAME, b" " if keywords in ALONE else near
             pattern = re.compile(rf"(?<= ){form.format(name)}(?= )".encode())
-            rules.append(Rule(label, (b" " + keyword.encode(), near), pattern, priority, confidence))
+            words = tuple(b" " + k.encode() for k in keywords.split("/"))
+            rules.append(Rule(label, words, near, pattern, priority, confidence))
     for label, keyword, text, priority, confidence in TEXTS:
         pattern = re.compile(rf"(?<= ){text}(?= )".encode())
-        rules.append(Rule(label, (b" " + keyword, b" "), pattern, priority, confidence))
+        rules.append(Rule(label, (b" " + keyword,), b" ", pattern, priority, confidence))
     return rules
 
 
@@ -220,12 +228,12 @@ def detections(text: bytes, rules: list[Rule]) -> list[tuple[str, int, int, floa
             has[word] = word in text
         return has[word]
 
-    if not any(map(occurs, (b" licen", b" spdx ", b" under ", *(b" " + t[1] for t in TEXTS)))):
+    if not any(map(occurs, _SIGNS)):
         return []
     found = [
         (m.start(), -m.end(), -rule.priority, rule)
         for rule in rules
-        if all(map(occurs, reversed(rule.keywords)))
+        if occurs(rule.near) and any(map(occurs, rule.keywords))
         for m in rule.pattern.finditer(text)
     ]
     kept: list[tuple[str, int, int, float]] = []

@@ -154,6 +154,41 @@ def test_license_places(spark, tmp_path):
     assert (got[3].labels, got[3].score) == ("", 0.0)
 
 
+def spellings(pattern: str) -> set[str]:
+    """Every text that a pattern of groups, choices and optional parts matches; ``\\w+`` stands for one word."""
+    done, left = set(), {pattern.replace(r"\w+", "x")}
+    while left:
+        p = left.pop()
+        part = re.search(r"\[([^]]+)\](\??)|([^()|\]])\?|\(\?:([^()?[]*)\)(\??)", p)
+        if not part:
+            done.add(p)
+            continue
+        chars, may_lack, char, choices, may_miss = part.groups()
+        ways = chars.replace("0-9", "07") if chars else [char] if char else choices.split("|")
+        left |= {p[: part.start()] + w + p[part.end() :] for w in [*ways, *([""] if char or may_lack or may_miss else [])]}
+    return done
+
+
+def test_no_license_is_missed_for_want_of_a_keyword():
+    rules = licenses.license_rules()
+    for rule in rules:
+        for text in spellings("(?:" + rule.pattern.pattern.decode()[6:-5] + ")"):
+            words = licenses.only_words(text.encode())
+            assert rule.pattern.search(words), text
+            assert licenses.detections(words, [rule]), (rule.label, text)
+    for text, label in (
+        ("Expat License", "mit"),
+        ("X11 License", "mit"),
+        ("FreeBSD license", "bsd-2"),
+        ("SPDX-License-Identifier: 0BSD", "bsd-0"),
+        ("CreativeML Open RAIL-M license", "openrail"),
+        ("uses the Unlicense", "unlicense"),
+        ("Mulan PSL v2", "mulan-2"),
+        ("GNU Library General Public License version 2", "lgpl-2"),
+    ):
+        assert {d[0] for d in licenses.detections(licenses.only_words(text.encode()), rules)} == {label}
+
+
 def test_toxic_words_are_found_in_texts_held_out(spark):
     rng = random.Random(3)
     plain, bad = [f"plain{chr(97 + i)}" for i in range(26)], ["vilex", "nastyq", "grimz"]  # made-up insults
