@@ -1,8 +1,8 @@
 """Find toxic passages with a linear-chain conditional random field.
 
 Documents are labelled as a whole, so words get their labels first: in a toxic
-text, a word is toxic if it, or how it begins, is frequent in toxic texts and all
-but absent from others. A chain of two states over hashed word features learns
+text, a word is toxic if it occurs in several toxic texts, or its beginning in many,
+and it is all but absent from others. A chain of two states over hashed word features learns
 from these. Its forward-backward marginals give each word's probability, which
 adds up to the score of a text and the places that cause it.
 """
@@ -23,6 +23,8 @@ from basketgraph.llm.words import LOWER, Words, text_blocks
 #: Bytes of a word's beginning that are features, besides the whole word.
 BEGINNINGS = (4, 5, 6, None)
 FEATURE_BITS = 21
+#: Toxic texts, and different words after it, that a rare word needs to be labelled.
+SUPPORT = 8
 #: Steps of the chain that are taken for many stretches of text at once.
 STRETCH = 32
 #: Words whose states a step of the fit holds in memory at once.
@@ -124,17 +126,23 @@ def _token_labels(slots: np.ndarray, first: np.ndarray, toxic: np.ndarray) -> np
     """Label the words of toxic texts by how much more often their features occur there.
 
     A feature counts once for each word that follows it, so that copies of one
-    text don't add up.
+    text don't add up. Clean words share their beginnings with each other by
+    chance, so a beginning must be frequent; a whole word only needs SUPPORT.
     """
-    by = np.repeat(toxic, np.diff(first))
+    text = np.repeat(np.arange(len(toxic)), np.diff(first))
+    by = toxic[text]
     label = np.zeros(len(by), dtype=bool)
     size = 1 << FEATURE_BITS
     follows = np.append(slots[-1][1:], 0)
-    for kind in slots:
+    for length, kind in zip(BEGINNINGS, slots):
         seen = np.unique((kind.astype(np.int64) * size + follows) * 2 + by)
-        bad = np.bincount(seen[seen % 2 == 1] // 2 // size, minlength=size) / toxic.sum()
+        count = np.bincount(seen[seen % 2 == 1] // 2 // size, minlength=size)
         good = (np.bincount(seen[seen % 2 == 0] // 2 // size, minlength=size) + 0.5) / (~toxic).sum()
-        label |= ((bad >= max(4 / toxic.sum(), 0.02)) & (bad > 25 * good))[kind]
+        enough = count >= max(4, 0.02 * toxic.sum())
+        if length is None:
+            texts = np.unique(kind[by].astype(np.int64) * len(toxic) + text[by]) // len(toxic)
+            enough |= np.minimum(count, np.bincount(texts, minlength=size)) >= SUPPORT
+        label |= (enough & (count / toxic.sum() > 25 * good))[kind]
     return label & by
 
 

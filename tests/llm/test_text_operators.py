@@ -209,6 +209,23 @@ def test_toxic_words_are_found_in_texts_held_out(spark):
     assert toxicity.score_toxicity(docs, nothing).count() == 302
 
 
+def test_rare_toxic_words_are_learned(spark):
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    made_up = ["".join(rng.choices(letters, k=9)) for _ in range(560)]
+    plain, bad = made_up[:500], made_up[500:]  # made-up insults, each in about 9 of 550 toxic texts
+    rows = []
+    for i in range(2400):
+        words = rng.choices(plain, k=40)
+        if i % 4 == 0 or i >= 2280:
+            words[20] = bad[i // 4 % 60 if i < 2280 else i % 60]
+        rows.append((i, " ".join(words), int(words[20] in bad)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.where("doc_id < 2200"), docs)
+    for r in toxicity.score_toxicity(docs.where("doc_id >= 2200"), model).collect():
+        assert (r.score >= 0.3) == bool(rows[r.doc_id][2])
+
+
 def test_best_inner_products(spark):
     rng = np.random.default_rng(1)
     vectors = rng.integers(-3, 4, (300, 6)).astype(float)
