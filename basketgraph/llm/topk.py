@@ -133,9 +133,10 @@ def nearest_embeddings(spark: SparkSession, folder: str, every: int = 50) -> Dat
     """
     vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
     # Null and non-finite components stay as they are, and keep their vector out of the search.
+    # Large ones have no fraction to drop, and times 256 they may not fit the integers of floor.
     whole = F.transform(
         F.col("embedding").cast("array<double>"),
-        lambda x: F.when(F.isnan(x) | (F.abs(x) >= 2.0**44), x).otherwise(F.floor(x * 256).cast("double")),
+        lambda x: F.when(F.isnan(x) | (F.abs(x) >= 2.0**44), x * 256).otherwise(F.floor(x * 256).cast("double")),
     )
     vectors = vectors.select("vec_id", whole.alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors)

@@ -242,6 +242,13 @@ def test_best_inner_products(spark):
     assert topk.top_inner_products(table.where("false"), table).collect() == []
 
 
+def test_large_components_are_scaled_like_others(spark, tmp_path):
+    rows = [(0, [1 / 256, 0.0]), (1, [2.0**44, 0.0]), (2, [2.0**43, 0.0]), (3, [float("inf"), 0.0])]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    got = topk.nearest_embeddings(spark, str(tmp_path)).collect()
+    assert [(r.vec_id, r.score) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 2**52), (2, 2**51)]
+
+
 def test_url_rules(spark):
     urls = [
         ("http://A.Example.org/es/x?q", "a.example.org", "/es/x", "example.org/es/", "block"),
