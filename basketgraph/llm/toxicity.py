@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.llm.words import LOWER, Words, text_blocks
@@ -229,22 +229,28 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     sample: int = 3000,
+    sample_bytes: int = 60_000_000,
 ) -> Model:
     """Fit a model to at most ``sample`` texts of each label, those with the smallest hashes of their text.
 
-    ``labels`` names the documents by ``id_col``. Texts without a label, empty
-    ones and those of over 20,000 bytes are left out of the fit. Without texts of
-    both labels, every score is alike.
+    ``labels`` names the documents by ``id_col``. Texts take part whole, whatever
+    their length. Only if those picked for a label have more than ``sample_bytes``
+    together, the longest of them are left out, as the fit holds all in memory.
+    Texts without a label and empty ones are left out too. Without texts of both
+    labels, every score is alike.
 
     The texts are picked by hash and id alone; only those picked leave their place.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    texts = texts.where("octet_length(text) between 1 and 20000").withColumn("order", F.xxhash64("text"))
+    texts = texts.where("octet_length(text) > 0").withColumn("order", F.xxhash64("text"))
     marks = labels.select(F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic")).where("toxic is not null")
-    known = texts.select("id", "order").join(marks, "id").groupBy("order", "toxic").agg(F.min("id").alias("id"))
+    known = texts.select("id", "order", F.octet_length("text").alias("size")).join(marks, "id")
+    known = known.groupBy("order", "toxic").agg(F.min("id").alias("id"), F.max("size").alias("size"))
     picked = [known.where(F.col("toxic") == which).orderBy("order").limit(sample) for which in (True, False)]
     # At most two samples of short rows.
-    chosen = texts.join(F.broadcast(picked[0].union(picked[1])), ["id", "order"]).dropDuplicates(["order", "toxic"])
+    shorter = Window.partitionBy("toxic").orderBy("size", "order").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = picked[0].union(picked[1]).withColumn("total", F.sum("size").over(shorter)).where(F.col("total") <= sample_bytes)
+    chosen = texts.join(F.broadcast(fitting.select("id", "order", "toxic")), ["id", "order"]).dropDuplicates(["order", "toxic"])
     read = chosen.select("order", "toxic", "text").mapInArrow(_read, "order long, toxic boolean, slots binary")
     found = read.toArrow().sort_by([("toxic", "descending"), ("order", "ascending")])
     parts = [np.frombuffer(x.as_buffer(), np.int32).reshape(-1, len(BEGINNINGS)) for x in found.column("slots")]

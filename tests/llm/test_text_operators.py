@@ -209,6 +209,23 @@ def test_toxic_words_are_found_in_texts_held_out(spark):
     assert toxicity.score_toxicity(docs, nothing).count() == 302
 
 
+def test_toxic_words_are_learned_from_long_texts(spark):
+    rng = random.Random(6)
+    plain, bad = [f"{chr(97 + i)}plain" for i in range(26)], ["vilex", "nastyq", "grimz"]  # made-up insults
+    rows = []
+    for i in range(120):
+        words = rng.choices(plain, k=4000)
+        if i % 2:
+            words[::40] = rng.choices(bad, k=100)
+        rows.append((i, " ".join(words), i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.where("doc_id < 80"), docs)
+    for r in toxicity.score_toxicity(docs.where("doc_id >= 80"), model).collect():
+        assert (r.score >= 0.3) == bool(r.doc_id % 2)
+    none_fit = toxicity.fit_toxicity(docs, docs, sample_bytes=20000)
+    assert not none_fit.weights.any()
+
+
 def test_rare_toxic_words_are_learned(spark):
     rng = random.Random(4)
     letters = "abcdefghijklmnopqrstuvwxyz"
