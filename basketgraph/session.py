@@ -64,3 +64,19 @@ def cut_lineage_counted(df: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     obs = Observation()
     out = cut_lineage(df.observe(obs, *[c.alias(k) for k, c in aggregates.items()]))
     return out, obs.get
+
+
+def saved_in_buckets(df: DataFrame, purpose: str, buckets: int, *keys: str) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, dealt into ``buckets`` by ``keys``, and read it back.
+
+    The rows are exchanged once, now. Later joins and aggregates on exactly these
+    keys read them where they lie, and move only the other side. The table's name
+    serves to read its layout and is dropped at once; the files stay.
+    """
+    spark = df.sparkSession
+    name = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
+    dealt = df.repartition(buckets, *keys)
+    dealt.write.bucketBy(buckets, *keys).option("path", scratch_folder(spark, purpose)).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
