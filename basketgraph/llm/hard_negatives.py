@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from basketgraph.llm.parts import for_each_part
 from basketgraph.llm.tables import saved
-from basketgraph.llm.vectors import finite, matrix, whole
+from basketgraph.llm.vectors import Best, finite, matrix, whole
 
 #: Rows of a tree, and of a leaf at most.
 CELL, LEAF = 4096, 32
@@ -57,28 +57,6 @@ class PackedTree:
         return up @ self.low.T + down @ self.high.T, up @ self.high.T + down @ self.low.T
 
 
-class Best:
-    """The best ``k`` rows found so far in each score window of one anchor."""
-
-    def __init__(self, least: np.ndarray, most: np.ndarray, k: int):
-        # No score can reach a window that is empty.
-        self.least, self.most, self.k = np.where(least > most, np.inf, least), most, k
-        self.ids = [np.zeros(0, np.int64) for _ in least]
-        self.scores = [np.zeros(0) for _ in least]
-
-    def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
-        for i in range(len(self.ids)):
-            fit = (scores >= self.least[i]) & (scores <= self.most[i])
-            if fit.any():
-                all_ids = np.concatenate((self.ids[i], ids[fit]))
-                all_scores = np.concatenate((self.scores[i], scores[fit]))
-                best = np.lexsort((all_ids, -all_scores))[: self.k]
-                self.ids[i], self.scores[i] = all_ids[best], all_scores[best]
-                if len(best) == self.k:
-                    # From now on only rows as good as the last one count.
-                    self.least[i] = self.scores[i][-1]
-
-
 def search(tree: PackedTree, anchor: np.ndarray, low: np.ndarray, high: np.ndarray, fits: np.ndarray, best: Best) -> int:
     """Offer ``best`` all rows of a tree that ``fits`` marks and that may belong there; count the leaves read.
 

@@ -6,19 +6,28 @@ scores each candidate when it first meets it. No candidate further down can scor
 more than the sum of the products at the current depth; when the k-th best score
 is above that, the search stops.
 
-Candidates and queries are dealt into blocks of bounded size, and every pair of
-blocks is searched by a task of its own. The best of all blocks then compete.
+Candidates are dealt into blocks of bounded size, whose lists are sorted once and
+stored. Queries are sent to the blocks in parts of bounded size, and the best of
+all blocks then compete. How soon a search stops depends on the vectors: early
+where few components are large, late where all of them are alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Rows of a block of candidates, and of queries.
-CANDIDATES, QUERIES = 8192, 512
+from basketgraph.llm.parts import for_each_part
+from basketgraph.llm.tables import saved
+from basketgraph.llm.vectors import Best, finite, matrix, whole
+
+#: Rows of a block of candidates at most.
+CANDIDATES = 8192
 #: Depth of the first step down the lists; every further step goes WIDER times as deep.
 FIRST_DEPTH, WIDER = 8, 4
 
@@ -26,55 +35,55 @@ FIRST_DEPTH, WIDER = 8, 4
 class SortedLists:
     """Vectors with, for each dimension, their row numbers by rising component."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        self.lists = np.argsort(self.vectors, axis=0, kind="stable").T.astype(np.int32)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray | None = None):
+        self.ids, self.vectors = ids, vectors
+        self.lists = np.argsort(vectors, axis=0, kind="stable").T.astype(np.int32) if lists is None else lists
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Row numbers and scores of the k best rows with another id than ``own``; ties by smaller id."""
+    def search(self, query: np.ndarray, own: int, best: Best) -> int:
+        """Offer ``best`` all rows that may belong there, but those with the id ``own``; count the rows scored."""
         n = len(self.ids)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        rows, scores = np.zeros(0, np.int64), np.zeros(0)
+        if not len(up) + len(down):
+            up = np.arange(1)  # All products are zero, and any one list leads to every row.
         seen = self.ids == own
-        depth, step = 0, FIRST_DEPTH
+        depth, step, scored = 0, FIRST_DEPTH, 0
         while depth < n:
             after = min(n, depth + step)
             found = seen.copy()
             found[self.lists[up, n - after : n - depth]] = True
             found[self.lists[down, depth:after]] = True
-            depth, step = after, step * WIDER
-            if 2 * np.count_nonzero(found) > n or not len(up) + len(down):
-                # Most rows are met; scoring the others costs less than walking on.
-                new, depth = np.flatnonzero(~seen), n
-                score = (self.vectors @ query)[new]
-            else:
-                new = np.flatnonzero(found & ~seen)
-                score = self.vectors[new] @ query
-            seen = found
-            if len(rows) == k:
-                fit = score >= scores[-1]
-                new, score = new[fit], score[fit]
-            rows, scores = np.concatenate((rows, new)), np.concatenate((scores, score))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-            if depth < n and len(rows) == k:
+            new = np.flatnonzero(found & ~seen)
+            best.offer(self.ids[new], self.vectors[new] @ query)
+            seen, depth, step, scored = found, after, step * WIDER, scored + len(new)
+            if depth < n:
                 high = self.vectors[self.lists[up, n - depth], up] @ query[up]
-                if scores[-1] > high + self.vectors[self.lists[down, depth - 1], down] @ query[down]:
+                if high + self.vectors[self.lists[down, depth - 1], down] @ query[down] < best.least[0]:
                     break
-        return rows, scores
+        return scored
 
 
-def _matrix(table: pa.Table) -> np.ndarray:
-    flat = table.column("vector").combine_chunks()
-    flat = flat.flatten() if isinstance(flat, pa.Array) else pa.concat_arrays([c.flatten() for c in flat.chunks])
-    return flat.to_numpy().reshape(len(table), -1)
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Deal ``id``, ``length`` and ``vector`` into blocks, each with the sorted list of every dimension."""
 
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = batch.column(1).to_numpy()
+            edges = np.flatnonzero(np.diff(length)) + 1
+            for start, end in zip([0, *edges.tolist()], [*edges.tolist(), len(batch)]):
+                for at in range(start, end, CANDIDATES):
+                    part = batch.slice(at, min(CANDIDATES, end - at))
+                    block = SortedLists(part.column(0).to_numpy(), matrix(part.column(2)))
+                    stored = [a.tobytes() for a in (block.ids, block.vectors, block.lists)]
+                    yield pa.RecordBatch.from_pydict(
+                        {"length": pa.array([length[start]], pa.int32())}
+                        | {c: pa.array([a], pa.binary()) for c, a in zip(("ids", "vectors", "lists"), stored)}
+                    )
 
-def _finite(vector: Column) -> Column:
-    """Whether a vector has components, all of them numbers."""
-    bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.coalesce((F.size(vector) > 0) & ~bad, F.lit(False))
+    rows = saved(rows, "candidates")
+    deals = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    deals = max(1, min(deals, -(-rows.count() // CANDIDATES)))
+    dealt = rows.repartition(deals, F.xxhash64("id", "vector")).sortWithinPartitions("length")
+    return saved(dealt.mapInArrow(sort, "length int, ids binary, vectors binary, lists binary"), "sorted-lists")
 
 
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
@@ -85,44 +94,45 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 5) ->
     smaller id. Vectors that are null or empty, or hold null or non-finite
     components, take no part, and only vectors of equal length meet. Products are
     exact as long as their sums stay below 2**53; they are returned as integers,
-    rounded down. Queries that repeat are asked once, and candidates that repeat
-    are found repeatedly. Rows with a null id take no part.
+    rounded down. Queries that repeat are asked once, different ones that share an
+    id are ranked apart, and candidates that repeat are found repeatedly. Rows
+    with a null id take no part.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
     """
 
-    def dealt(table: DataFrame, size: int) -> tuple[DataFrame, int]:
+    def taken(table: DataFrame) -> DataFrame:
         name, vector = (F.col(f"`{c}`") for c in table.columns[:2])
-        rows = table.select(name.cast("long").alias("id"), vector.cast("array<double>").alias("vector"))
-        rows = rows.where(F.col("id").isNotNull() & _finite(F.col("vector"))).withColumn("length", F.size("vector"))
-        blocks = max(1, -(-rows.count() // size))
-        return rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")), blocks
-
-    left, query_blocks = dealt(queries.dropDuplicates(), QUERIES)
-    right, candidate_blocks = dealt(candidates, CANDIDATES)
-    every = F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1)))
-    left = left.withColumnRenamed("block", "query_block").withColumn("block", every)
-    every = F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))
-    right = right.withColumn("query_block", every)
-
-    def search(asked: pa.Table, given: pa.Table) -> pa.Table:
-        parts: list[tuple[np.ndarray, ...]] = []
-        if len(asked) and len(given):
-            lists = SortedLists(given.column("id").to_numpy(), _matrix(given))
-            for own, query in zip(asked.column("id").to_numpy(), _matrix(asked)):
-                rows, scores = lists.search(query, own, k)
-                parts.append((np.full(len(rows), own), lists.ids[rows], np.floor(scores).astype(np.int64)))
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    key = ["length", "query_block", "block"]
-    found = (
-        left.groupBy(*key)
-        .cogroup(right.groupBy(*key))
-        .applyInArrow(search, "query_id long, vec_id long, score long")
-    )
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        vector = vector.cast("array<double>")
+        rows = table.select(name.cast("long").alias("id"), F.size(vector).alias("length"), vector.alias("vector"))
+        return rows.where(F.col("id").isNotNull() & finite(F.col("vector")))
+
+    blocks = _blocks(taken(candidates))
+    asked = saved(taken(queries).distinct().withColumn("query", F.monotonically_increasing_id()), "queries")
+    width = asked.agg(F.max("length")).first()[0] or 0
+
+    def answer(sent: Broadcast) -> DataFrame:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = sent.value
+            name, own, length = (asked.column(c).to_numpy() for c in ("query", "id", "length"))
+            vectors = {n: matrix(asked.filter(pa.array(length == n)).column("vector")) for n in np.unique(length)}
+            best = [Best(np.array([-np.inf]), np.array([np.inf]), k) for _ in name]
+            for batch in batches:
+                for n, *stored in zip(*(column.to_pylist() for column in batch.columns)):
+                    ids, given, lists = map(np.frombuffer, stored, (np.int64, np.float64, np.int32))
+                    block = SortedLists(ids, given.reshape(-1, n), lists.reshape(n, -1))
+                    for i, query in zip(np.flatnonzero(length == n), vectors.get(n, ())):
+                        block.search(query, own[i], best[i])
+            for query, own_id, found in zip(name, own, best):
+                ids, scores = found.ids[0], np.floor(found.scores[0]).astype(np.int64)
+                columns = np.full(len(ids), query), np.full(len(ids), own_id), ids, scores
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["query", "query_id", "vec_id", "score"])
+
+        return blocks.mapInArrow(search, "query long, query_id long, vec_id long, score long")
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    found = for_each_part(asked, 8 * width + 100, answer)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -131,12 +141,6 @@ def nearest_embeddings(spark: SparkSession, folder: str, every: int = 50) -> Dat
 
     Components are reduced to whole 256ths first, which makes the scores exact.
     """
-    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding")
-    # Null and non-finite components stay as they are, and keep their vector out of the search.
-    # Large ones have no fraction to drop, and times 256 they may not fit the integers of floor.
-    whole = F.transform(
-        F.col("embedding").cast("array<double>"),
-        lambda x: F.when(F.isnan(x) | (F.abs(x) >= 2.0**44), x * 256).otherwise(F.floor(x * 256).cast("double")),
-    )
-    vectors = vectors.select("vec_id", whole.alias("vector"))
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = vectors.select("vec_id", whole(F.col("embedding"), 256).alias("vector"))
     return top_inner_products(vectors.where(F.col("vec_id") % every == 0), vectors)

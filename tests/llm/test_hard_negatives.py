@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from basketgraph.llm import hard_negatives as module
 from basketgraph.llm import parts
-from basketgraph.llm.hard_negatives import Best, PackedTree, hard_negatives, search
+from basketgraph.llm.hard_negatives import PackedTree, hard_negatives, search
+from basketgraph.llm.vectors import Best
 
 
 def plain(anchors, rows, positives=5, negatives=3, least=50, most=95):
