@@ -20,7 +20,7 @@ from basketgraph.operators.ordering import top_k, with_positions
 from basketgraph.operators.store import latest_per_label, score_edges
 from basketgraph.sources import files
 from basketgraph.sources.tables import read_table
-from basketgraph.sources.waves import FIELDS, SURVEY_WAVES, SURVEY_YEARS, parse_exports, read_harmonized
+from basketgraph.sources.waves import FIELDS, SURVEY_WAVES, SURVEY_YEARS, read_harmonized
 from basketgraph.session import cut_lineage, scratch_folder
 
 YEAR_COLS = [f"y{y}" for y in SURVEY_YEARS]
@@ -242,6 +242,14 @@ def graph_json_export(spark: SparkSession, folder: str, output: str | None = Non
     return files.read_json(spark, f"{out}/vertices", schema)
 
 
+#: Writes rows so that different ones never look alike: nulls by name, times to the microsecond.
+WHOLE_ROW = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def duplicate_respondents(spark: SparkSession, folder: str) -> DataFrame:
     """Respondents on more than one row of a wave: rows, and distinct sheets among them.
 
@@ -252,7 +260,7 @@ def duplicate_respondents(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for spec in SURVEY_WAVES:
         wave = read_table(spark, folder, f"wave_{spec.year}")
-        sheet = F.sha2(F.to_json(F.struct(*wave.columns), {"ignoreNullFields": "false"}), 256)
+        sheet = F.sha2(F.to_json(F.struct(*wave.columns), WHOLE_ROW), 256)
         sheets = wave.groupBy(spec.respondent, sheet).agg(F.count(F.lit(1)).alias("_copies"))
         parts.append(
             sheets.groupBy(F.col(spec.respondent).cast("long").alias("Respondent"))
@@ -364,5 +372,5 @@ def closest_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 
 def csv_survey_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Sheets of the CSV exports in ``survey_csv``, harmonized like the yearly waves."""
-    return parse_exports(read_table(spark, folder, "survey_csv"))
+    """The answer sheets of the header CSV exports ``wave_<year>.csv``, harmonized like the stored waves."""
+    return read_harmonized(spark, folder, fmt="csv")

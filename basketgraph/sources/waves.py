@@ -8,14 +8,12 @@ wave lacks the field. Columns are always matched by name, never by position.
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from basketgraph.sources import files
 
@@ -36,6 +34,10 @@ class WaveSpec:
     constants: Mapping[str, str] = field(default_factory=dict)
     respondent: str = "Respondent"
 
+    def raw_columns(self) -> list[str]:
+        """The columns of the export that any field or the respondent is taken from."""
+        return list(dict.fromkeys([self.respondent, *(c for raw in self.columns.values() for c in raw)]))
+
     def cell(self, name: str) -> Column:
         if name in self.columns:
             raw = list(self.columns[name])
@@ -123,14 +125,20 @@ def read_waves(
     """Read each wave ``wave_<year>`` of a folder.
 
     ``fmt="parquet"`` reads ``wave_<year>.parquet``; ``fmt="csv"`` reads the
-    header CSV export ``wave_<year>.csv`` (a file or a folder of parts) with
-    every column as text, quoted fields holding commas and doubled quotes.
+    header CSV export ``wave_<year>.csv``, a file or a folder of them. Each file's
+    columns are found by its own header, and only those that the wave maps are
+    taken, as text. An empty field is a missing answer, quoted or not.
     """
     base = folder.rstrip("/")
     if fmt == "parquet":
         return {s.year: spark.read.parquet(f"{base}/{wave_table_name(s.year)}.parquet") for s in specs}
     if fmt == "csv":
-        return {s.year: files.read_csv(spark, f"{base}/{wave_table_name(s.year)}.csv") for s in specs}
+        waves = {}
+        for spec in specs:
+            path, names = f"{base}/{wave_table_name(spec.year)}.csv", spec.raw_columns()
+            cells = files.read_csv_columns(spark, path, names)
+            waves[spec.year] = cells.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in names])
+        return waves
     raise ValueError(f"unknown wave format {fmt!r}")
 
 
@@ -143,32 +151,3 @@ def read_harmonized(
 ) -> DataFrame:
     """Read and harmonize all waves of a folder in one step."""
     return harmonize(read_waves(spark, folder, specs, fmt), specs, fields)
-
-
-def parse_exports(
-    lines: DataFrame, specs: Sequence[WaveSpec] = SURVEY_WAVES, fields: Sequence[str] = FIELDS
-) -> DataFrame:
-    """Harmonize header CSV exports that are held as ``file, line_no, line`` rows.
-
-    Line 1 of a file is its header, and the first four characters of its name are
-    the survey year. Every line is parsed where it is, by its own file's header,
-    so a file of any size is read in parallel. Empty fields, quoted or not, are
-    null. Only the distinct headers reach the Spark driver.
-    """
-    year = F.substring("file", 1, 4).cast("int")
-    heads = lines.where("line_no = 1").select("file", F.col("line").alias("header"), year.alias("year"))
-    sheets = lines.where("line_no > 1").join(heads, "file")
-    by_year = {s.year: s for s in specs}
-    parts = []
-    for header, wave in sorted(map(tuple, heads.select("header", "year").distinct().collect())):
-        if wave not in by_year:
-            continue
-        names = next(csv.reader([header]))
-        schema = StructType([StructField(n, StringType()) for n in names])
-        own = sheets.where((F.col("header") == header) & (F.col("year") == wave))
-        cells = own.select(F.from_csv("line", schema.simpleString(), {"escape": '"'}).alias("c"))
-        texts = cells.select(*[F.when(F.col("c")[n] != "", F.col("c")[n]).alias(n) for n in names])
-        parts.append(harmonize_wave(texts, by_year[wave], fields))
-    if not parts:
-        raise ValueError("no export has a header of the given waves")
-    return reduce(DataFrame.unionByName, parts)

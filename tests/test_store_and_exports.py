@@ -5,7 +5,6 @@ from __future__ import annotations
 from basketgraph.operators import store as S
 from basketgraph.plans import graph_files, survey
 from basketgraph.sources import snapshots
-from basketgraph.sources.waves import parse_exports
 
 NODE, EDGE = graph_files.NODE_SCHEMA, graph_files.EDGE_SCHEMA
 
@@ -39,19 +38,29 @@ def test_exploration_writes_its_rankings(spark, small_dir, tmp_folder):
     assert [r["rank"] for r in found.bottom_edges.orderBy("rank").collect()] == [1, 2, 3, 4, 5]
 
 
-def test_exports_are_read_by_their_own_header(spark):
-    # Made-up exports: columns in another order, quotes, a backslash before a quote, empty fields.
-    lines = [
-        ("2018_a.csv", 1, "IDE,Respondent,LanguageWorkedWith,DatabaseWorkedWith,PlatformWorkedWith,FrameworkWorkedWith,OperatingSystem"),
-        ("2018_a.csv", 2, 'Vim,7," C, ""D"";\\",,"",NA,Linux'),
-        ("2018_a.csv", 3, 'Vim,7," C, ""D"";\\",,"",NA,Linux'),
-        ("2019_a.csv", 1, "Respondent,LanguageWorkedWith,DatabaseWorkedWith,PlatformWorkedWith,DevEnviron,WebFrameWorkedWith,MiscTechWorkedWith,OpSys"),
-        ("2019_a.csv", 2, "8,Go,,,,,,"),
-        ("2019_a.csv", 3, "9,,,,,React,,BSD"),
-    ]
-    got = sorted(map(tuple, parse_exports(spark.createDataFrame(lines, "file string, line_no long, line string")).collect()), key=str)
+def test_exports_are_read_by_their_own_header(spark, tmp_path):
+    # Made-up exports: columns in another order, quotes, line breaks, a backslash before a quote, empty fields.
+    rest = "PlatformWorkedWith,FrameworkWorkedWith,OperatingSystem"
+    exports = {
+        "wave_2017.csv/a.csv": "Respondent,IDE\n",
+        "wave_2018.csv/a.csv": f"IDE,Respondent,LanguageWorkedWith,DatabaseWorkedWith,{rest}\n"
+        + 2 * 'Vim,7," C, ""D"";\\",,"",NA,Linux\n',
+        "wave_2018.csv/b.csv": f'Comment,Respondent,DatabaseWorkedWith,LanguageWorkedWith,{rest},IDE\n"two\nlines",6,SQL,,,,,\n',
+        "wave_2019.csv/a.csv": "Respondent,LanguageWorkedWith,DatabaseWorkedWith,PlatformWorkedWith,DevEnviron,"
+        "WebFrameWorkedWith,MiscTechWorkedWith,OpSys\n8,Go,,,,,,\n9,,,,,React,,BSD\n",
+    }
+    for name, text in exports.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    got = sorted(map(tuple, survey.csv_survey_scan(spark, str(tmp_path)).collect()), key=str)
     sheet = (7, 2018, ' C, "D";\\', None, None, "Vim", "NA", "Linux")
-    assert got == [sheet, sheet, (8, 2019, "Go", None, None, None, "", None), (9, 2019, None, None, None, None, "React", "BSD")]
+    assert got == [
+        (6, 2018, None, "SQL", None, None, None, None),
+        sheet,
+        sheet,
+        (8, 2019, "Go", None, None, None, "", None),
+        (9, 2019, None, None, None, None, "React", "BSD"),
+    ]
 
 
 def test_closest_items_agree_with_sorting_every_pair(spark, small_dir):
@@ -85,6 +94,8 @@ def test_csv_without_line_breaks_is_split(spark, tmp_folder):
 
 
 def test_duplicate_respondents_by_hand(spark, small_dir, tmp_folder):
+    from datetime import datetime
+
     from pyspark.sql import functions as F
 
     from basketgraph.plans import survey
@@ -93,12 +104,15 @@ def test_duplicate_respondents_by_hand(spark, small_dir, tmp_folder):
     for spec in SURVEY_WAVES:
         wave = spark.read.parquet(f"{small_dir}/wave_{spec.year}.parquet").limit(0)
         other = next(c for c in wave.columns if c != spec.respondent and wave.schema[c].dataType.simpleString() == "string")
-        # Made-up sheets: 1 once, 2 twice the same, 3 with null, empty text and null again.
-        made = spark.createDataFrame(
-            [(1, "a"), (2, "a"), (2, "a"), (3, None), (3, ""), (3, None)], "r int, o string"
-        ).select(F.col("r").alias(spec.respondent), F.col("o").alias(other))
+        # Made-up sheets: 1 once, 2 twice the same, 3 with null, empty text and null again, 4 a microsecond apart.
+        first, next_ = datetime(2018, 1, 2, 3, 4, 5, 6), datetime(2018, 1, 2, 3, 4, 5, 7)
+        rows = [(1, "a", first), (2, "a", first), (2, "a", first), (3, None, None), (3, "", None), (3, None, None)]
+        rows += [(4, "a", first), (4, "a", next_)]
+        made = spark.createDataFrame(rows, "r int, o string, t timestamp").select(
+            F.col("r").alias(spec.respondent), F.col("o").alias(other), F.col("t").alias("SubmittedAt")
+        )
         wave.select(*[c for c in wave.columns if c not in made.columns]).unionByName(made, True).write.parquet(
             f"{tmp_folder}/wave_{spec.year}.parquet"
         )
     got = sorted(tuple(r) for r in survey.duplicate_respondents(spark, tmp_folder).collect())
-    assert got == [(s.year, r, 2 + r // 3, 1 + r // 3) for s in SURVEY_WAVES for r in (2, 3)]
+    assert got == [(s.year, *counts) for s in SURVEY_WAVES for counts in ((2, 2, 1), (3, 3, 2), (4, 2, 2))]
