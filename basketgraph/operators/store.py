@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from basketgraph.functions.counts import parse_count, period_total
 from basketgraph.functions.scores import ZERO_COUNT_DIVISOR, closeness_by_period, closeness_overall
+from basketgraph.operators.membership import may_have_key
+from basketgraph.session import cut_lineage_counted
 
 # Survey years carried by vertex and edge files.
 YEARS: tuple[int, ...] = (2017, 2018, 2019)
@@ -199,9 +201,13 @@ def merge_edges(stored: DataFrame, scored: DataFrame, periods: Sequence[int] = Y
     """Add scored edges unless an identical edge (endpoints and all properties) exists.
 
     Changed counts therefore give a parallel edge; repeating a load adds nothing.
+    Stored edges all stay as they are and are not shuffled. Only those whose
+    endpoints may be in the batch are compared with it.
     """
     cols = relationship_columns(periods)
-    return stored.select(*cols).unionByName(scored.select(*cols)).dropDuplicates()
+    batch, seen = cut_lineage_counted(scored.select(*cols), n=F.count(F.lit(1)))
+    alike = may_have_key(stored.select(*cols), batch, ["src", "dst"], seen["n"])
+    return stored.select(*cols).unionByName(batch.subtract(alike))
 
 
 def merge_edges_by_key(
