@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from basketgraph.llm.components import components
 from basketgraph.llm.tables import for_each_row, saved
 from basketgraph.llm.words import LOWER, Words, mix, text_blocks
+from basketgraph.operators.membership import may_have_key
 
 #: Coordinates of a point: groups of n-gram hashes. The R-tree's own points add up FOLD of them in each.
 GROUPS, FOLD = 512, 8
@@ -34,10 +35,6 @@ GROUPS, FOLD = 512, 8
 CELL = 2048
 #: Entries of an R-tree leaf.
 LEAF = 32
-#: Bytes kept of each n-gram's hash where two sets are compared.
-HASH_BYTES = 5
-#: Bits of the filter that tells for which ids a set is needed, and bits in each of its parts.
-FILTER_BITS, FILTER_PART = 1 << 23, 1 << 15
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,54 +137,30 @@ def _blobs(values: np.ndarray, first: np.ndarray, width: int) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer(values)])
 
 
-def _id_filter(ids: DataFrame) -> np.ndarray:
-    """A bit for each remainder of an id, set where an id has it; always a megabyte."""
-    at = F.pmod("id", F.lit(FILTER_BITS))
-    parts = ids.groupBy(F.floor(at / FILTER_PART).alias("part")).agg(F.bitmap_construct_agg(at % FILTER_PART))
-    bits = np.zeros((FILTER_BITS // FILTER_PART, FILTER_PART // 8), np.uint8)
-    for part, some in parts.collect():
-        bits[part] = np.frombuffer(some, np.uint8)
-    return bits.ravel()
-
-
-def _filtered(batches: Iterator[pa.RecordBatch], bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.column(0).fill_null(0).to_numpy() & (FILTER_BITS - 1)
-        yield batch.filter(pa.array((bits[at >> 3] >> (at & 7) & 1).astype(bool)))
-
-
-def _sets(batches: Iterator[pa.RecordBatch], words: int, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The set as bytes, and the point, of each text whose id passes the filter."""
-    for rows, data, offsets in text_blocks(_filtered(batches, bits)):
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """The set as bytes, and the point, of each text."""
+    for rows, data, offsets in text_blocks(batches):
         grams, first = ngram_sets(data, offsets, words)
         text = np.repeat(np.arange(len(rows)), np.diff(first))
         cell = text * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64)
         points = np.bincount(cell, minlength=len(rows) * GROUPS).astype(np.int32)
-        short = np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column(0),
                 pa.array(np.diff(first)),
                 _blobs(points, np.arange(len(rows) + 1) * GROUPS, 4),
-                _blobs(short, first, HASH_BYTES),
+                _blobs(grams, first, 8),
             ],
             names=["id", "n", "point", "grams"],
         )
 
 
-def _hashes(blob: pa.BinaryScalar) -> np.ndarray:
-    short = np.frombuffer(blob.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
-    out = np.zeros((len(short), 8), np.uint8)
-    out[:, :HASH_BYTES] = short
-    return out.view(np.uint64).ravel()
-
-
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets reach the similarity."""
     for batch in batches:
         keep = np.zeros(len(batch), dtype=bool)
         for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-            both = np.concatenate((_hashes(x), _hashes(y)))
+            both = np.concatenate([np.frombuffer(grams.as_buffer(), np.uint64) for grams in (x, y)])
             both.sort()
             shared = int(np.count_nonzero(both[1:] == both[:-1]))
             keep[i] = 100 * shared >= percent * (len(both) - shared)
@@ -253,9 +226,8 @@ def _possible(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Re
 def _compared(pairs: DataFrame, sets: DataFrame, column: str, keep: Callable, percent: int) -> DataFrame:
     """The pairs (a, b) that ``keep`` lets pass, given the ``column`` of both. Only sets with a pair move."""
     pairs = saved(pairs, "ngram-pairs")
-    bits = _id_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    sets = sets.select("id", column)
-    sets = sets.mapInArrow(partial(_filtered, bits=bits), sets.schema)
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = may_have_key(sets.select("id", column), ids, ["id"], 2 * pairs.count())
     x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
     both = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y")
     return both.mapInArrow(partial(keep, percent=percent), "a long, b long")
@@ -325,10 +297,11 @@ def ngram_components(
     members = shared.join(hubs, "key").select("id", (-F.col("top.col2")).alias("hub")).distinct()
     members = saved(members, "ngram-members")
 
-    # The texts stay where they are: a filter of fixed size goes to them. The few sets it lets pass
+    # The texts stay where they are, and a bitmap of the ids goes to them. The few sets it lets pass
     # without need meet no pair.
-    sets = partial(_sets, words=words, bits=_id_filter(members))
-    sets = saved(texts.mapInArrow(sets, "id long, n long, point binary, grams binary"), "ngram-sets")
+    needed = may_have_key(texts, members, ["id"], members.count())
+    sets = needed.mapInArrow(partial(_sets, words=words), "id long, n long, point binary, grams binary")
+    sets = saved(sets, "ngram-sets")
     to_hub = members.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     to_hub = _compared(to_hub.distinct(), sets, "point", _possible, percent)
     linked = components(_compared(to_hub, sets, "grams", _similar, percent))

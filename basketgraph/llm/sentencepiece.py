@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketgraph.llm.words import mix, rolling, spans, text_blocks
+from basketgraph.llm.words import Rolling, mix, spans, text_blocks
 
 MARK = "▁"
 #: Slots of the tables that remember which pieces may follow each other.
@@ -39,8 +39,8 @@ def _code_points(text: str) -> np.ndarray:
 
 
 def _text_key(text: str) -> int:
-    sums, _ = rolling(mix(_code_points(text) + np.uint64(1)))
-    return int(sums[-1])
+    points = _code_points(text)
+    return int(Rolling(mix(points + np.uint64(1))).hash(np.array([0]), np.array([len(points)]))[0])
 
 
 def _merge(text: str, ranks: dict[str, int]) -> tuple[str, ...]:
@@ -163,9 +163,7 @@ class Encoder:
     def _viterbi(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words of equal length, one word in each row of ``points``: counts and ids in order."""
         n, length = points.shape
-        sums, shift = rolling(mix(points + np.uint64(1)).ravel())
-        prefix = np.stack([sums[at : at + n * length : length] for at in range(length + 1)]) if n > 1 else sums[:, None]
-        factor = np.stack([shift[at : at + n * length : length] for at in range(length)]) if n > 1 else shift[:, None]
+        text, begin = Rolling(mix(points + np.uint64(1)).ravel()), np.arange(n) * length
         best = np.full((length + 1, n), -np.inf)
         best[0] = 0
         last = np.full((length + 1, n), -1, np.int32)
@@ -173,7 +171,7 @@ class Encoder:
         for end in range(1, length + 1):
             for size in range(1, min(end, self.v.longest) + 1):
                 start = end - size
-                piece = self._pieces((prefix[end] - prefix[start]) * factor[start])
+                piece = self._pieces(text.hash(begin + start, begin + end))
                 at = np.flatnonzero(piece >= 0)
                 at = at[best[start, at] > -np.inf]
                 if start and not self.v.unigram:
@@ -233,8 +231,7 @@ class Encoder:
         opens[first[:-1][full]] = True
         start = np.flatnonzero(opens)
         stop = np.append(start[1:], len(points))
-        sums, shift = rolling(mix(points + np.uint64(1)))
-        keys = mix((sums[stop] - sums[start]) * shift[start]) if len(start) else np.zeros(0, np.uint64)
+        keys = Rolling(mix(points + np.uint64(1))).hash(start, stop)
         words, where = np.unique(keys, return_index=True)
         new = ~self._find(words)[1]
         low, size = start[where[new]], (stop - start)[where[new]]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.llm.tables import for_each_row, saved
-from basketgraph.llm.words import Words, mix, text_blocks
+from basketgraph.llm.words import BASES, Words, mix, text_blocks
 
 #: Words of the sequences among which a window's anchor is chosen.
 ANCHOR_WORDS = 6
@@ -79,6 +79,9 @@ def _outline(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows with a repeated anchor: one row for the first with each hash, spans for the others.
 
+    The first ones have no ``stop``. Their hash comes with a proof, made apart from it,
+    so that windows only count as equal if 94 bits agree.
+
     A window that repeats within one block of texts is known to repeat, so each
     hash leaves a block once, however common it is.
     """
@@ -92,11 +95,12 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
         shared = np.isin(mix(best + mix(text.astype(np.uint64))), mix(wanted + mix(owner.astype(np.uint64))))
         _, window, _ = found.windows(hashes, length)
-        at, text, window = at[shared], text[shared], window[shared]
+        _, proof, _ = found.windows(hashes, length, bases=BASES[2:])
+        at, text, window, proof = at[shared], text[shared], window[shared], proof[shared] >> np.uint64(32)
         ids = rows.column(0).to_numpy()
-        order = np.lexsort((at, ids[text], window))
+        order = np.lexsort((at, ids[text], proof, window))
         first = np.ones(len(order), dtype=bool)
-        first[1:] = window[order][1:] != window[order][:-1]
+        first[1:] = (window[order][1:] != window[order][:-1]) | (proof[order][1:] != proof[order][:-1])
         open_, known = np.sort(order[first]), np.sort(order[~first])
         begins = np.ones(len(known), dtype=bool)
         begins[1:] = (at[known][1:] != at[known][:-1] + 1) | (text[known][1:] != text[known][:-1])
@@ -105,17 +109,17 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         low = np.concatenate((at[open_], at[known[a]]))
         high = np.concatenate((at[open_], at[known[b]])) + length
         by = np.concatenate((text[open_], text[known[a]]))
+        is_known = np.arange(len(by)) >= len(open_)
+        none = np.zeros(len(a), np.uint64)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids[by]),
                 pa.array(low - found.first[by]),
-                pa.array(high - found.first[by]),
-                pa.array(
-                    np.concatenate((window[open_], np.zeros(len(a), np.uint64))).view(np.int64),
-                    mask=np.arange(len(by)) >= len(open_),
-                ),
+                pa.array(high - found.first[by], mask=~is_known),
+                pa.array(np.concatenate((window[open_], none)).view(np.int64), mask=is_known),
+                pa.array(np.concatenate((proof[open_], none)).astype(np.uint32).view(np.int32), mask=is_known),
             ],
-            names=["id", "start", "stop", "window"],
+            names=["id", "start", "stop", "window", "proof"],
         )
 
 
@@ -176,15 +180,15 @@ def find_repeats(
     shared = saved(texts.join(lists, "id").select("id", "text", "anchors"), "repeat-texts")
 
     windows = shared.mapInArrow(
-        partial(_windows, length=length), "id long, start long, stop long, window long"
+        partial(_windows, length=length), "id long, start long, stop long, window long, proof int"
     )
     windows = saved(windows, "repeat-windows")
-    before = F.lag("id").over(Window.partitionBy("window").orderBy("id", "start"))
+    before = F.lag("id").over(Window.partitionBy("window", "proof").orderBy("id", "start"))
     again = windows.where("window is not null").withColumn("before", before).where("before is not null")
     spans = (
         windows.where("window is null")
         .select("id", "start", "stop")
-        .union(again.select("id", "start", "stop"))
+        .union(again.select("id", "start", F.col("start") + length))
         .groupBy("id")
         .agg(F.collect_list(F.shiftleft("start", 32) + F.col("stop")).alias("windows"))
     )

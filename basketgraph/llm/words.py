@@ -16,8 +16,11 @@ import pyarrow.compute as pc
 #: Bytes and rows of text handled at once; a longer text is handled alone, and whole.
 BLOCK_BYTES, BLOCK_ROWS = 1 << 19, 2048
 
-_BASE = 0x9E3779B97F4A7C15 | 1
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Sums of Rabin-Karp hashes are taken modulo this prime, 2**31 - 1.
+PRIME = (1 << 31) - 1
+#: Bases of the hashes. A pair of them makes one 62-bit hash; the third is a proof of its own.
+BASES = (1_283_470_951, 719_302_873, 1_904_886_211)
+_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -76,21 +79,46 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _folded(x: np.ndarray) -> np.ndarray:
+    """Values below 2**62 modulo the prime."""
+    prime, bits = np.uint64(PRIME), np.uint64(31)
+    x = (x & prime) + (x >> bits)
+    x = (x & prime) + (x >> bits)
+    return np.where(x >= prime, x - prime, x)
+
+
 def _power(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of an odd base modulo 2**64, kept for later calls."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, 2 * BLOCK_BYTES), base % (1 << 64), dtype=np.uint64)
-        known[0] = 1
-        _powers[base] = known = np.multiply.accumulate(known)
+    """The first ``n`` powers of a base modulo the prime, kept for later calls."""
+    known = _powers.get(base, np.ones(1, np.uint64))
+    while len(known) < n:
+        known = np.concatenate((known, _folded(known * np.uint64(pow(base, len(known), PRIME)))))
+    _powers[base] = known
     return known[:n]
 
 
-def rolling(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix sums for Rabin-Karp hashes of ``values``, and the factors that shift them to a start."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _power(_BASE, len(values)), out=sums[1:])
-    return sums, _power(pow(_BASE, -1, 1 << 64), len(values) + 1)
+class Rolling:
+    """Rabin-Karp hashes of any sections of ``values``, 64-bit numbers.
+
+    For each base, the sum of ``value * base ** place`` over a section is divided by
+    the base's power at its start. Modulo a prime, no base makes certain pairs of
+    different sequences equal, as powers of two do.
+    """
+
+    def __init__(self, values: np.ndarray, bases: tuple[int, ...] = BASES[:2]):
+        self.tables = []
+        for i, base in enumerate(bases):
+            # Every base sees other bits of the values.
+            own = _folded((values >> np.uint64(31 * (i % 2))) & np.uint64(PRIME))
+            sums = np.zeros(len(values) + 1, dtype=np.uint64)
+            np.cumsum(_folded(own * _power(base, len(values))), out=sums[1:])
+            self.tables.append((sums, _power(pow(base, -1, PRIME), len(values) + 1)))
+
+    def hash(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The hash of each section from ``start`` up to ``stop``."""
+        out = np.zeros(len(start), np.uint64)
+        for sums, shift in self.tables:
+            out = (out << np.uint64(31)) | _folded(_folded(sums[stop] - sums[start]) * shift[start])
+        return mix(out)
 
 
 def spans(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -119,11 +147,12 @@ class Words:
 
     def hashes(self, length: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first ``length`` bytes."""
-        sums, shift = rolling(_CODES[self.data])
         stop = self.stop if length is None else np.minimum(self.stop, self.start + length)
-        return mix((sums[stop] - sums[self.start]) * shift[self.start])
+        return Rolling(_CODES[self.data]).hash(self.start, stop)
 
-    def windows(self, hashes: np.ndarray, length: int, short: bool = False) -> tuple[np.ndarray, ...]:
+    def windows(
+        self, hashes: np.ndarray, length: int, short: bool = False, bases: tuple[int, ...] = BASES[:2]
+    ) -> tuple[np.ndarray, ...]:
         """Rabin-Karp hashes of every ``length`` consecutive words of one text.
 
         Returns the number of each window's first word, the hash, and the number
@@ -132,9 +161,8 @@ class Words:
         """
         counts = np.maximum(self.counts - length + 1, (self.counts > 0) if short else 0)
         at = spans(self.first[:-1], counts)
-        sums, shift = rolling(hashes)
         stop = np.minimum(at + length, np.repeat(self.first[1:], counts))
-        return at, mix((sums[stop] - sums[at]) * shift[at]), counts
+        return at, Rolling(hashes, bases).hash(at, stop), counts
 
     def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each text's words, or those to keep, with one space after each: bytes and text offsets."""
