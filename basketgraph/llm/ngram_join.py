@@ -243,6 +243,8 @@ def _still_apart(members: DataFrame, sets: DataFrame, linked: DataFrame, percent
         .where("lo < hi")
         .select("hub", F.ceil(F.col("m") / CELL).cast("int").alias("parts"))
     )
+    # Written before the join, which can then split a hub with very many members.
+    hubs = saved(hubs, "ngram-hubs")
     rows = (
         members.join(hubs, "hub")
         .join(sets.select("id", "n", "point"), "id")

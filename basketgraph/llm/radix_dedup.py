@@ -4,7 +4,7 @@ A text is read as the number of its bytes followed by the bytes themselves. Each
 round splits every group by its next bytes. A group of one text is finished, and
 so is a group whose texts have ended: its members agree in every byte, so no
 digest is needed to call them equal. Almost all texts leave after the first
-round, which moves only a few bytes of each.
+round, which moves only a few bytes of each; only the texts that are left move whole.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketgraph.llm.tables import for_each_row, saved
+from basketgraph.operators.membership import may_have_key
 from basketgraph.session import cut_lineage_counted
 
 #: Bytes compared in the first round; every further round compares WIDER times as many.
@@ -24,11 +25,12 @@ def _split(members: DataFrame) -> DataFrame:
     """Split groups by ``digit`` and keep those that still have several members.
 
     Groups are counted before they meet their members again, so that a group of
-    any size costs each task one row.
+    any size costs each task one row. The counts are written first: the join can
+    then split a group that holds many of the texts.
     """
     digits = ["part", "n_bytes", "digit"]
     counts = members.groupBy(*digits).agg(F.max("id").alias("next"), F.count("*").alias("size"))
-    joined = members.join(counts.where("size > 1"), digits)
+    joined = members.join(saved(counts.where("size > 1"), "radix-groups"), digits)
     return joined.select("id", "n_bytes", F.col("next").alias("part"), "size")
 
 
@@ -54,7 +56,8 @@ def identical_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     done = groups.where(F.col("n_bytes") <= FIRST_BYTES)
     if left["going"]:
         groups = groups.where(F.col("n_bytes") > FIRST_BYTES)
-        rest = saved(texts.join(groups.select("id"), "id"), "radix-texts")
+        ids = groups.select("id")
+        rest = saved(may_have_key(texts, ids, ["id"], left["going"]).join(ids, "id"), "radix-texts")
     seen, width = FIRST_BYTES, FIRST_BYTES
     while left["going"]:
         width *= WIDER

@@ -174,7 +174,8 @@ def find_repeats(
     firsts = outline.groupBy("words_sha256").agg(F.min("id").alias("first"))
 
     anchors = outline.select("id", F.explode("anchors").alias("anchor"))
-    repeated = anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1")
+    # Written before the join, which can then split an anchor that very many texts share.
+    repeated = saved(anchors.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1"), "repeated-anchors")
     lists = anchors.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
     lists = lists.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
     shared = saved(texts.join(lists, "id").select("id", "text", "anchors"), "repeat-texts")
