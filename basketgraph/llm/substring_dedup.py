@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.llm.tables import for_each_row, saved
-from basketgraph.llm.words import BASES, Words, mix, text_blocks
+from basketgraph.llm.words import Rolling, Words, mix, text_blocks
 
 #: Words of the sequences among which a window's anchor is chosen.
 ANCHOR_WORDS = 6
@@ -39,13 +39,13 @@ class Repeats(NamedTuple):
     changed: DataFrame
 
 
-def _anchors(found: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def _anchors(found: Words, rolling: Rolling, length: int) -> tuple[np.ndarray, ...]:
     """First word of each window, position of its anchor, and the anchor."""
     short = min(ANCHOR_WORDS, length)
-    at, grams, _ = found.windows(hashes, short)
-    values = np.zeros(len(hashes), np.uint64)
-    values[at] = grams
-    at, _, _ = found.windows(hashes, length)
+    at, _ = found.starts(short)
+    values = np.zeros(len(found.start), np.uint64)
+    values[at] = rolling.hash(at, at + short)
+    at, _ = found.starts(length)
     best, place = values[at], at.copy()
     for step in range(1, length - short + 1):
         other = values[at + step]
@@ -61,7 +61,7 @@ def _outline(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         found = Words(data, offsets)
         text, ends = found.joined()
         whole = [hashlib.sha256(text[a : max(a, b - 1)]).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
-        _, place, best = _anchors(found, found.hashes(), length)
+        _, place, best = _anchors(found, Rolling(found.hashes()), length)
         new = np.ones(len(place), dtype=bool)
         new[1:] = place[1:] != place[:-1]
         lists = np.searchsorted(place[new], found.first).astype(np.int32)
@@ -79,24 +79,23 @@ def _outline(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
 def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Windows with a repeated anchor: one row for the first with each hash, spans for the others.
 
-    The first ones have no ``stop``. Their hash comes with a proof, made apart from it,
-    so that windows only count as equal if 94 bits agree.
+    The first ones have no ``stop``. Their hash comes with the proof that is a part
+    of it, so that windows only count as equal if 95 bits agree.
 
     A window that repeats within one block of texts is known to repeat, so each
     hash leaves a block once, however common it is.
     """
     for rows, data, offsets in text_blocks(batches, size=4 << 20):
         found = Words(data, offsets)
-        hashes = found.hashes()
-        at, _, best = _anchors(found, hashes, length)
+        rolling = Rolling(found.hashes())
+        at, _, best = _anchors(found, rolling, length)
         text = np.searchsorted(found.first, at, "right") - 1
         lists = rows.column(2)
         wanted = lists.flatten().to_numpy().view(np.uint64)
         owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
         shared = np.isin(mix(best + mix(text.astype(np.uint64))), mix(wanted + mix(owner.astype(np.uint64))))
-        _, window, _ = found.windows(hashes, length)
-        _, proof, _ = found.windows(hashes, length, bases=BASES[2:])
-        at, text, window, proof = at[shared], text[shared], window[shared], proof[shared] >> np.uint64(32)
+        at, text = at[shared], text[shared]
+        window, proof = rolling.hash(at, at + length), rolling.proof(at, at + length)
         ids = rows.column(0).to_numpy()
         order = np.lexsort((at, ids[text], proof, window))
         first = np.ones(len(order), dtype=bool)
@@ -117,7 +116,7 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 pa.array(low - found.first[by]),
                 pa.array(high - found.first[by], mask=~is_known),
                 pa.array(np.concatenate((window[open_], none)).view(np.int64), mask=is_known),
-                pa.array(np.concatenate((proof[open_], none)).astype(np.uint32).view(np.int32), mask=is_known),
+                pa.array(np.concatenate((proof[open_], none)).astype(np.int32), mask=is_known),
             ],
             names=["id", "start", "stop", "window", "proof"],
         )

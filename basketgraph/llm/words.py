@@ -16,11 +16,11 @@ import pyarrow.compute as pc
 #: Bytes and rows of text handled at once; a longer text is handled alone, and whole.
 BLOCK_BYTES, BLOCK_ROWS = 1 << 19, 2048
 
-#: Sums of Rabin-Karp hashes are taken modulo this prime, 2**31 - 1.
-PRIME = (1 << 31) - 1
-#: Bases of the hashes. A pair of them makes one 62-bit hash; the third is a proof of its own.
-BASES = (1_283_470_951, 719_302_873, 1_904_886_211)
-_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Base of the Rabin-Karp hashes modulo 2**64.
+_BASE = 0x9E3779B97F4A7C15 | 1
+#: A prime, 2**31 - 1, and the base of the hashes modulo it.
+PRIME, _PRIME_BASE = (1 << 31) - 1, 1_283_470_951
+_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -79,19 +79,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _folded(x: np.ndarray) -> np.ndarray:
-    """Values below 2**62 modulo the prime."""
-    prime, bits = np.uint64(PRIME), np.uint64(31)
-    x = (x & prime) + (x >> bits)
-    x = (x & prime) + (x >> bits)
-    return np.where(x >= prime, x - prime, x)
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Bring values below 2**62 under 2**32 in place, equal modulo the prime."""
+    high = x >> np.uint64(31)
+    x &= np.uint64(PRIME)
+    x += high
+    return x
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    """The first ``n`` powers of a base modulo the prime, kept for later calls."""
+def _power(base: int, n: int, prime: bool = False) -> np.ndarray:
+    """The first ``n`` powers of a base modulo 2**64 or the prime, kept for later calls."""
     known = _powers.get(base, np.ones(1, np.uint64))
     while len(known) < n:
-        known = np.concatenate((known, _folded(known * np.uint64(pow(base, len(known), PRIME)))))
+        following = known * np.uint64(pow(base, len(known), PRIME if prime else 1 << 64))
+        known = np.concatenate((known, following % np.uint64(PRIME) if prime else following))
     _powers[base] = known
     return known[:n]
 
@@ -99,26 +100,32 @@ def _power(base: int, n: int) -> np.ndarray:
 class Rolling:
     """Rabin-Karp hashes of any sections of ``values``, 64-bit numbers.
 
-    For each base, the sum of ``value * base ** place`` over a section is divided by
-    the base's power at its start. Modulo a prime, no base makes certain pairs of
-    different sequences equal, as powers of two do.
+    The sum of ``value * base ** place`` over a section is divided by the base's
+    power at its start. That is done modulo 2**64, where long sequences of two
+    symbols exist that no base tells apart, and modulo a prime, where they differ.
     """
 
-    def __init__(self, values: np.ndarray, bases: tuple[int, ...] = BASES[:2]):
-        self.tables = []
-        for i, base in enumerate(bases):
-            # Every base sees other bits of the values.
-            own = _folded((values >> np.uint64(31 * (i % 2))) & np.uint64(PRIME))
-            sums = np.zeros(len(values) + 1, dtype=np.uint64)
-            np.cumsum(_folded(own * _power(base, len(values))), out=sums[1:])
-            self.tables.append((sums, _power(pow(base, -1, PRIME), len(values) + 1)))
+    def __init__(self, values: np.ndarray):
+        n = len(values)
+        self.sums, self.prime_sums = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.uint64)
+        np.cumsum(values * _power(_BASE, n), out=self.sums[1:])
+        # Other bits than the lowest: modulo 2**64, those of a sum depend on nothing else.
+        terms = values >> np.uint64(33)
+        terms *= _power(_PRIME_BASE, n, prime=True)
+        np.cumsum(_fold(terms), out=self.prime_sums[1:])
+
+    def proof(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The part of each section's hash that is taken modulo the prime."""
+        part = _fold(_fold(self.prime_sums[stop] - self.prime_sums[start]))
+        part *= _power(pow(_PRIME_BASE, -1, PRIME), len(self.sums), prime=True)[start]
+        return part % np.uint64(PRIME)
 
     def hash(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """The hash of each section from ``start`` up to ``stop``."""
-        out = np.zeros(len(start), np.uint64)
-        for sums, shift in self.tables:
-            out = (out << np.uint64(31)) | _folded(_folded(sums[stop] - sums[start]) * shift[start])
-        return mix(out)
+        part = self.sums[stop] - self.sums[start]
+        part *= _power(pow(_BASE, -1, 1 << 64), len(self.sums))[start]
+        part += self.proof(start, stop) * np.uint64(_BASE)
+        return mix(part)
 
 
 def spans(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -150,19 +157,23 @@ class Words:
         stop = self.stop if length is None else np.minimum(self.stop, self.start + length)
         return Rolling(_CODES[self.data]).hash(self.start, stop)
 
-    def windows(
-        self, hashes: np.ndarray, length: int, short: bool = False, bases: tuple[int, ...] = BASES[:2]
-    ) -> tuple[np.ndarray, ...]:
-        """Rabin-Karp hashes of every ``length`` consecutive words of one text.
+    def starts(self, length: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of every ``length`` consecutive words of one text, and their number in each text.
 
-        Returns the number of each window's first word, the hash, and the number
-        of windows of each text. With ``short``, a text of fewer words gives one
-        window of all its words.
+        With ``short``, a text of fewer words has one window of all its words.
         """
         counts = np.maximum(self.counts - length + 1, (self.counts > 0) if short else 0)
-        at = spans(self.first[:-1], counts)
+        return spans(self.first[:-1], counts), counts
+
+    def windows(self, hashes: np.ndarray, length: int, short: bool = False) -> tuple[np.ndarray, ...]:
+        """Rabin-Karp hashes of every ``length`` consecutive words of one text, see ``starts``.
+
+        Returns the number of each window's first word, the hash, and the number
+        of windows of each text.
+        """
+        at, counts = self.starts(length, short)
         stop = np.minimum(at + length, np.repeat(self.first[1:], counts))
-        return at, Rolling(hashes, bases).hash(at, stop), counts
+        return at, Rolling(hashes).hash(at, stop), counts
 
     def joined(self, keep: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Each text's words, or those to keep, with one space after each: bytes and text offsets."""
