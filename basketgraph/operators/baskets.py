@@ -18,7 +18,6 @@ from basketgraph.functions.tokens import (
     DELIMITER,
     SENTINELS,
     basket,
-    canonical,
     cell_tokens,
     repeated_items,
 )
@@ -29,6 +28,19 @@ def _typed_tokens(field: str, tokens: Column) -> Column:
     return F.transform(tokens, lambda t: F.struct(F.lit(field).alias("type"), t.alias("name")))
 
 
+def canonical_names(tokens: DataFrame, aliases: DataFrame, column: str = "name") -> DataFrame:
+    """Replace the old spellings in ``column`` by a dictionary table of ``raw`` and ``name``.
+
+    The dictionary may be of any size. It is first cut down to the spellings that
+    occur, and only those meet the tokens. Of several names for one spelling the
+    smallest counts.
+    """
+    one_name = aliases.groupBy("raw").agg(F.min("name").alias("_canonical"))
+    used = one_name.join(tokens.select(F.col(column).alias("raw")).distinct(), "raw")
+    named = tokens.join(used.withColumnRenamed("raw", "_raw"), F.col(column) == F.col("_raw"), "left")
+    return named.withColumn(column, F.coalesce("_canonical", column)).select(*tokens.columns)
+
+
 def item_tokens(
     responses: DataFrame,
     fields: Sequence[str] = FIELDS,
@@ -36,12 +48,17 @@ def item_tokens(
     *,
     delimiter: str = DELIMITER,
     sentinels: Iterable[str] = SENTINELS,
-    aliases: Mapping[str, str] | None = ALIASES,
+    aliases: Mapping[str, str] | DataFrame | None = ALIASES,
 ) -> DataFrame:
     """One row per token occurrence: ``<keys>, type, name``.
 
     A token repeated within a cell gives two rows; a null cell gives none.
+    A short dictionary of ``aliases`` can be a mapping, which is applied within
+    each row; a long one is a table, see ``canonical_names``.
     """
+    if isinstance(aliases, DataFrame):
+        raw = item_tokens(responses, fields, keys, delimiter=delimiter, sentinels=sentinels, aliases=None)
+        return canonical_names(raw, aliases)
     per_field = [
         _typed_tokens(
             f, cell_tokens(f, delimiter=delimiter, sentinels=sentinels, aliases=aliases)
@@ -65,18 +82,27 @@ def raw_tokens(
     ).withColumnRenamed("name", "raw")
 
 
+def alias_rows(responses: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """A mapping as a dictionary table of ``raw`` and ``name``."""
+    return responses.sparkSession.createDataFrame(list(aliases.items()), "raw string, name string")
+
+
 def alias_table(
     responses: DataFrame,
     fields: Sequence[str] = FIELDS,
-    aliases: Mapping[str, str] = ALIASES,
+    aliases: Mapping[str, str] | DataFrame = ALIASES,
     **token_options,
 ) -> DataFrame:
-    """Each raw spelling per field with its canonical name and mention count."""
+    """Each raw spelling per field with its canonical name and mention count.
+
+    Spellings are counted first, so the dictionary meets each of them once per field.
+    """
     raw = raw_tokens(responses, fields, keys=(), **token_options)
-    return (
-        raw.groupBy("raw", "type")
-        .agg(F.count(F.lit(1)).alias("mentions"))
-        .select("raw", "type", canonical(F.col("raw"), aliases).alias("name"), "mentions")
+    counted = raw.groupBy("raw", "type").agg(F.count(F.lit(1)).alias("mentions"))
+    dictionary = aliases if isinstance(aliases, DataFrame) else alias_rows(responses, aliases)
+    names = dictionary.groupBy("raw").agg(F.min("name").alias("name"))
+    return counted.join(names, "raw", "left").select(
+        "raw", "type", F.coalesce("name", "raw").alias("name"), "mentions"
     )
 
 

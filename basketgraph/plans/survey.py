@@ -9,11 +9,12 @@ shuffled, and years are spread into columns in the same aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.functions.scores import DISTANCE_SCALE, distance, overlap_coefficient
 from basketgraph.functions.counts import period_total
+from basketgraph.functions.tokens import cell_tokens
 from basketgraph.operators import baskets as B
 from basketgraph.operators import counting as C
 from basketgraph.operators.ordering import top_k, with_positions
@@ -53,6 +54,33 @@ def vertex_table(spark: SparkSession, folder: str) -> DataFrame:
     return C.vertex_counts(item_tokens(spark, folder), SURVEY_YEARS)
 
 
+def item_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Which items gain or lose ground: their share of the sheets that answer the field, per year.
+
+    A sheet counts once for an item, however often it names it. A share is null for
+    a year in which nobody answers the field. ``change`` is the latest share minus
+    the earliest, null if there are not two.
+    """
+    sheets = read_harmonized(spark, folder)
+
+    def answers(field: str) -> Column:
+        """The distinct items that a sheet names in a field and, if there are any, one row without a name."""
+        items = F.array_distinct(cell_tokens(field))
+        marked = F.when(F.size(items) > 0, F.array_append(items, F.lit(None))).otherwise(items)
+        return F.transform(marked, lambda item: F.struct(F.lit(field).alias("type"), item.alias("name")))
+
+    rows = sheets.select("year", F.inline(F.concat(*map(answers, FIELDS))))
+    counts = C.spread_by_period(rows, ["name", "type"], SURVEY_YEARS, "year")
+    totals = counts.where("name is null").select("type", *[F.col(c).alias(f"all_{c}") for c in YEAR_COLS])
+    shares = {f"share{c[1:]}": F.try_divide(c, f"all_{c}") for c in YEAR_COLS}
+    trends = counts.where("name is not null").join(totals, "type").select(
+        "name", "type", *[share.alias(name) for name, share in shares.items()]
+    )
+    known = F.filter(F.array(*shares), lambda share: share.isNotNull())
+    change = F.when(F.size(known) > 1, F.element_at(known, -1) - F.element_at(known, 1))
+    return trends.withColumn("change", change)
+
+
 def respondent_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Each sheet's distinct canonical items, sorted; sheets with no item are left out."""
     return B.baskets(read_harmonized(spark, folder))

@@ -80,6 +80,21 @@ SELECT name, type,
 FROM tokens GROUP BY name, type
 """
 
+ITEM_TRENDS_SQL = SURVEY_TOKENS_CTE + """,
+answers AS (SELECT year, type, count(DISTINCT sheet) AS sheets FROM tokens GROUP BY year, type),
+named AS (SELECT year, type, name, count(DISTINCT sheet) AS sheets FROM tokens GROUP BY year, type, name),
+shares AS (
+  SELECT i.name, i.type, a.year, coalesce(n.sheets, 0) / a.sheets AS share
+  FROM (SELECT DISTINCT name, type FROM tokens) i JOIN answers a USING (type)
+  LEFT JOIN named n ON n.name = i.name AND n.type = i.type AND n.year = a.year)
+SELECT name, type,
+       max(share) FILTER (WHERE year = 2017) AS share2017,
+       max(share) FILTER (WHERE year = 2018) AS share2018,
+       max(share) FILTER (WHERE year = 2019) AS share2019,
+       CASE WHEN count(*) > 1 THEN arg_max(share, year) - arg_min(share, year) END AS change
+FROM shares GROUP BY name, type
+"""
+
 RESPONDENT_BASKETS_SQL = SURVEY_TOKENS_CTE + """
 SELECT CAST(any_value(Respondent) AS BIGINT) AS Respondent, CAST(any_value(year) AS INTEGER) AS year,
        list_sort(list(DISTINCT name)) AS items

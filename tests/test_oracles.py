@@ -27,6 +27,7 @@ CASES = [
     (survey.edge_table_head, survey_sql.EDGE_TABLE_HEAD_SQL),
     (survey.edge_distance, survey_sql.EDGE_DISTANCE_SQL),
     (survey.survey_to_scored_graph, survey_sql.SURVEY_TO_SCORED_GRAPH_SQL),
+    (survey.item_trends, survey_sql.ITEM_TRENDS_SQL),
     (survey.duplicate_respondents, survey_sql.DUPLICATE_RESPONDENTS_SQL),
     (orders.order_attribute_graph, orders_sql.ORDER_ATTRIBUTE_GRAPH_SQL),
     (orders.order_attribute_vertices, orders_sql.ORDER_ATTRIBUTE_VERTICES_SQL),

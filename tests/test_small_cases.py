@@ -292,3 +292,17 @@ def test_baskets_and_pairs_agree_with_python(spark):
         (i, x, y) for i, items in want_baskets.items() for j, x in enumerate(items) for y in items[j + 1:]
     )
     assert got_pairs == want_pairs
+
+
+def test_a_long_alias_dictionary_is_a_table(spark, small_dir):
+    from basketgraph.functions.tokens import ALIASES
+    from basketgraph.operators import baskets as B
+    from basketgraph.sources.waves import read_harmonized
+
+    sheets = read_harmonized(spark, small_dir)
+    few = B.alias_rows(sheets, ALIASES)
+    many = few.union(spark.range(1_000_000).selectExpr("concat('old ', id)", "concat('new ', id)"))
+    for build in (B.item_tokens, B.alias_table):
+        short, long = build(sheets, aliases=ALIASES), build(sheets, aliases=many)
+        assert short.columns == long.columns
+        assert short.exceptAll(long).isEmpty() and long.exceptAll(short).isEmpty()
