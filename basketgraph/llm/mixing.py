@@ -135,16 +135,19 @@ def mix_sources(
     text_col: str = "text",
     source_col: str = "source",
     seed: int = 0,
+    into: str = "draw",
     **targets,
 ) -> DataFrame:
     """Draw ``docs`` so that each source has its weight; ``targets`` are those of ``mixing_plan``.
 
-    Returns the columns of ``docs`` and a struct ``draw``: ``block`` (which pass
+    Returns the columns of ``docs`` and a struct called ``into``, which replaces a
+    column of that name: ``block`` (which pass
     over the source), ``position`` (0 to 1: rows read in this order have the target
     weights at every point), ``weight`` and ``passes`` of the source. A row occurs
     once for each block that has it. Tokens are words between ASCII white space.
     Null is a source like any other. Rows with equal ids are drawn alike.
     """
+    docs = docs.drop(into)
     rows = saved(
         docs.select(
             F.col(id_col).alias("id"),
@@ -171,7 +174,7 @@ def mix_sources(
         F.col("_mix.weight").alias("weight"),
         F.col("_mix.passes").alias("passes"),
     )
-    return drawn.where(whole | (key <= F.col("_mix.last_key"))).select(*docs.columns, draw.alias("draw"))
+    return drawn.where(whole | (key <= F.col("_mix.last_key"))).select(*docs.columns, draw.alias(into))
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

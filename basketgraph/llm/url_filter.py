@@ -36,11 +36,14 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _expressions(host: Column, path: Column, lengths: list[int]) -> Column:
-    """The host and each parent domain, with each path prefix that has the length of a rule's path."""
+def _expressions(host: Column, path: Column, lengths: list[int], most_labels: int) -> Column:
+    """The host and its parent domains, with each path prefix that has the length of a rule's path.
+
+    No rule has more than ``most_labels`` labels in its host, so longer domains are left out.
+    """
     labels = F.split(host, r"\.")
     suffixes = F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.lit(1), F.size(labels) - (most_labels - 1)), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
     prefixes = F.filter(
@@ -80,7 +83,9 @@ def judge_urls(
         .withColumn("rule_digest", F.sha2("rule", 256))
         .withColumn("prefix", F.substring("rule_digest", 1, PREFIX_DIGITS))
     )
-    lengths = rules.select(F.length("rule") - F.col("host_length")).distinct().collect()
+    dots = F.regexp_count(F.substring("rule", F.lit(1), F.col("host_length").cast("int")), F.lit(r"\."))
+    about = rules.groupBy((F.length("rule") - F.col("host_length")).alias("length")).agg(F.max(dots).alias("dots")).collect()
+    lengths, most_labels = sorted(r.length for r in about), max((r.dots + 1 for r in about), default=1)
     key = ["id", "host", "path"]
     urls = (
         pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
@@ -88,7 +93,7 @@ def judge_urls(
         .groupBy(*key)
         .agg(F.count("*").alias("rows"))
     )
-    found = _expressions(F.col("host"), F.col("path"), sorted(r[0] for r in lengths))
+    found = _expressions(F.col("host"), F.col("path"), lengths, most_labels)
     expressions = (
         urls.select(*key, "rows", F.explode_outer(found).alias("expression"))
         .withColumn("digest", F.sha2("expression", 256))
@@ -116,5 +121,6 @@ def judge_urls(
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every URL of ``pages`` by the standard rules."""
-    rules = spark.createDataFrame(list(RULES), "rule string, verdict string")
+    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in RULES])
+    rules = spark.range(1).select(F.inline(listed))
     return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
