@@ -42,7 +42,7 @@ def dissimilar_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document once, and those of small sources up to half again."""
-    return mix_sources(docs).select(*docs.columns)
+    return mix_sources(docs, into="_draw").select(*docs.columns)
 
 
 def encoded_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
