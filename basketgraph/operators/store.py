@@ -155,9 +155,12 @@ def score_edges(
     periods: Sequence[int] = YEARS,
     eps: float = ZERO_COUNT_DIVISOR,
     how: str = "inner",
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Attach endpoint counts and compute yearly and overall overlap scores.
 
+    Other columns of the edges named in ``keep`` follow the scores.
+
     ``edges`` has ``src, dst, y<period>...``; ``nodes`` has one row per
     ``label`` with ``year<period>...`` and ``total``. An edge whose endpoint is
     not a node is dropped by the inner joins.
@@ -189,6 +192,7 @@ def score_edges(
             for p in periods
         ],
         closeness_overall(weight, "_L", "_R").alias("closeness"),
+        *keep,
     )
 
 
@@ -240,3 +244,23 @@ def parallel_edges(stored: DataFrame) -> DataFrame:
         )
         .where(F.col("edges") > 1)
     )
+
+
+def split_by_endpoints(edges: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges whose two endpoints are node labels, and all others."""
+    labels = nodes.select("label").distinct()
+    flagged = edges
+    for end in ("src", "dst"):
+        flagged = flagged.join(labels.select(F.col("label").alias(end), F.lit(True).alias(f"_{end}")), end, "left")
+    known = F.col("_src").isNotNull() & F.col("_dst").isNotNull()
+    return tuple(flagged.where(rows).select(*edges.columns) for rows in (known, ~known))
+
+
+def merge_parallel_edges(edges: DataFrame, nodes: DataFrame, periods: Sequence[int] = YEARS) -> DataFrame:
+    """One scored edge per directed pair, with how many it had as ``merged``.
+
+    The greatest yearly counts, compared in turn, stay; scores are computed anew.
+    """
+    years = [F.col(s).alias(f) for s, f in zip(_store_cols(periods), _file_cols(periods))]
+    best = edges.groupBy("src", "dst").agg(F.max(F.struct(*years)).alias("_best"), F.count(F.lit(1)).alias("merged"))
+    return score_edges(best.select("src", "dst", "_best.*", "merged"), nodes, periods, keep=["merged"])

@@ -18,6 +18,7 @@ from basketgraph.functions.counts import period_total
 from basketgraph.functions.scores import DISTANCE_SCALE
 from basketgraph.operators import graph as G
 from basketgraph.operators import store as S
+from basketgraph.operators.groups import label_groups, strongest_links
 from basketgraph.operators.ordering import top_k
 from basketgraph.plans import survey
 from basketgraph.session import scratch_folder
@@ -205,10 +206,28 @@ def graph_path_details(spark: SparkSession, folder: str) -> DataFrame:
     return path_details(places, vertices, edges, EXPLORE_TO)
 
 
+def weighted_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Both directions of every pair of the edge file with its total co-occurrence, if positive, as ``weight``."""
+    edges = symmetrize_edges(spark, folder).select("src", "dst", period_total(YEAR_COLS).alias("weight"))
+    return edges.where("weight > 0")
+
+
 def item_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """The most central items: PageRank of the item graph, weighted by total co-occurrence."""
-    edges = symmetrize_edges(spark, folder).select("src", "dst", period_total(YEAR_COLS).alias("weight"))
-    return G.pagerank(edges.where("weight > 0")).withColumnRenamed("id", "name")
+    return G.pagerank(weighted_edges(spark, folder)).withColumnRenamed("id", "name")
+
+
+def item_groups(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
+    """Items that mostly occur together: each item's group by weighted label propagation, and the group's size."""
+    groups = label_groups(weighted_edges(spark, folder).where("src != dst"), rounds)
+    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("members"))
+    return groups.join(sizes, "group").select(F.col("id").alias("name"), F.col("group").alias("group_name"), "members")
+
+
+def graph_backbone(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest links that still connect all items that the edge file connects, for drawing."""
+    links = weighted_edges(spark, folder).where("src < dst")
+    return strongest_links(links).withColumnRenamed("weight", "total")
 
 
 def directed_bfs_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -396,6 +415,32 @@ def parallel_edges(spark: SparkSession, folder: str) -> DataFrame:
     return S.parallel_edges(read_table(spark, folder, "stored_edges"))
 
 
+def stored_graph_cleanup(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Clean the stored graph of a folder and publish it as a new snapshot; returns its edges.
+
+    See :func:`clean_store`.
+    """
+    nodes, edges = (read_table(spark, folder, f"stored_{name}") for name in ("nodes", "edges"))
+    return clean_store(spark, store_root or scratch_folder(spark, "graph-store-clean"), nodes, edges).edges(spark)
+
+
+def clean_store(spark: SparkSession, store_root: str, nodes: DataFrame, edges: DataFrame) -> snapshots.Snapshot:
+    """Merge parallel edges, remove edges without nodes and score the rest by the nodes' current counts.
+
+    The snapshot's edges have one more column, ``merged``: how many stored edges
+    each stands for. The edges removed for a missing node are written next to
+    them as ``removed``. All is written before the snapshot becomes visible.
+    """
+    snap = snapshots.new_snapshot_path(store_root)
+    snapshots.write_table(nodes, snap, "nodes")
+    written = snap.nodes(spark)
+    valid, removed = S.split_by_endpoints(edges, written)
+    snapshots.write_table(removed, snap, "removed")
+    snapshots.write_table(S.merge_parallel_edges(valid, written), snap, "edges")
+    snapshots.publish(spark, store_root, snap)
+    return snap
+
+
 def graph_csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the vertex and edge files as header CSV folders and read the edges back by name.
 

@@ -215,3 +215,22 @@ back(id, step) AS (
   SELECT p.p, b.step - 1 FROM back b JOIN pred p ON p.id = b.id WHERE b.step > 0)
 SELECT CAST(step AS INTEGER) AS step, id AS place, CAST(step AS DOUBLE) AS cost FROM back
 """
+
+STORED_GRAPH_CLEANUP_SQL = """
+WITH best AS (
+  SELECT e.src, e.dst, max(row(e.year2017, e.year2018, e.year2019)) AS y, CAST(count(*) AS BIGINT) AS merged
+  FROM stored_edges e
+  WHERE e.src IN (SELECT label FROM stored_nodes) AND e.dst IN (SELECT label FROM stored_nodes)
+  GROUP BY e.src, e.dst),
+edges AS (SELECT src, dst, y[1] AS year2017, y[2] AS year2018, y[3] AS year2019, merged FROM best)
+SELECT e.src, e.dst, e.year2017, e.year2018, e.year2019,
+""" + "".join(f"""
+       CAST(e.year{y} AS DOUBLE) / CASE WHEN l.year{y} IS NULL OR r.year{y} IS NULL THEN NULL
+         WHEN l.year{y} = 0 OR r.year{y} = 0 THEN 0.001::DOUBLE
+         ELSE least(l.year{y}, r.year{y}) END AS closeness{y},
+""" for y in (2017, 2018, 2019)) + """
+       CAST(e.year2017 + e.year2018 + e.year2019 AS DOUBLE)
+         / nullif(CASE WHEN l.total > 0 AND l.total < r.total THEN l.total ELSE r.total END, 0) AS closeness,
+       e.merged
+FROM edges e JOIN stored_nodes l ON l.label = e.src JOIN stored_nodes r ON r.label = e.dst
+"""
