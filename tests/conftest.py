@@ -65,3 +65,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck(sf_dir):
     return duck_for(sf_dir)
+
+
+@pytest.fixture(scope="session")
+def duck_small(small_dir):
+    return duck_for(small_dir)
