@@ -204,6 +204,8 @@ def tokens_and_pairs(
     responses: DataFrame,
     fields: Sequence[str] = FIELDS,
     keys: Sequence[str] = ("year",),
+    *,
+    with_items: bool = False,
     **token_options,
 ) -> DataFrame:
     """Token occurrences and basket pairs of each sheet, as rows of one generator.
@@ -211,7 +213,8 @@ def tokens_and_pairs(
     Returns ``<keys>, kind, a, b``: ``kind = 0`` rows are token occurrences
     (``a`` the field, ``b`` the item, repeats kept), ``kind = 1`` rows are the
     basket's unordered pairs (``a < b``). Counting both in one aggregate reads
-    and tokenizes the input once for the vertex and the edge table.
+    and tokenizes the input once for the vertex and the edge table. With
+    ``with_items`` each basket item comes once more, as a pair whose ``b`` is null.
     """
     def token_row(field: str):
         return lambda t: F.struct(
@@ -232,7 +235,8 @@ def tokens_and_pairs(
         lambda x, i: F.struct(F.lit(1).alias("kind"), x.alias("a"), F.lit(None).cast("string").alias("b"), i.alias("pos")),
     )
     first = with_items.select(*keys, "_items", F.inline(F.concat("_tokens", starts)))
-    partner = F.when(F.col("kind") == 0, F.array("b")).otherwise(
-        F.slice("_items", F.col("pos") + 2, F.size("_items"))
-    )
+    later = F.slice("_items", F.col("pos") + 2, F.size("_items"))
+    if with_items:
+        later = F.concat(F.array(F.lit(None).cast("string")), later)
+    partner = F.when(F.col("kind") == 0, F.array("b")).otherwise(later)
     return first.select(*keys, "kind", "a", F.explode(partner).alias("b"))

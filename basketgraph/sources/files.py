@@ -97,8 +97,8 @@ def read_csv(
     return rows.select(*[F.col(f"row.c{i}").alias(field.name) for i, field in enumerate(schema)])
 
 
-def read_csv_columns(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read the named columns of header CSV files, as strings.
+def read_csv_columns(spark: SparkSession, folder: str | list[str], columns: list[str]) -> DataFrame:
+    """Read the named columns of header CSV files, as strings; ``folder`` can also be a list of files and folders.
 
     Each file is matched by its own header, so the files of a folder may order
     their columns differently. A column that a file lacks is null in its rows.

@@ -75,14 +75,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files as text: ``file``, ``header`` (whether it is the file's first) and ``record``.
+def csv_records(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The records of CSV files, or of all in a folder, as text: ``file``, ``header`` (whether it is the file's first) and ``record``.
 
     Fields that hold quotes are quoted, with their own quotes doubled. Records keep
     their inner line breaks and lose the one at their end; empty lines between
     records are dropped. The records are written to the shared checkpoint folder.
     """
-    lines = spark.read.option("lineSep", "\n").text(path).select(
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"
     )
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))

@@ -24,11 +24,14 @@ class Snapshot:
     snapshot_id: str
     path: str
 
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        return spark.read.parquet(f"{self.path}/{name}")
+
     def nodes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/nodes")
+        return self.table(spark, "nodes")
 
     def edges(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.path}/edges")
+        return self.table(spark, "edges")
 
 
 def new_snapshot_path(root: str) -> Snapshot:

@@ -116,6 +116,13 @@ def harmonize(
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_exports(spark: SparkSession, paths: str | list[str], spec: WaveSpec) -> DataFrame:
+    """The mapped columns of a wave's header CSV exports, as text; an empty field is a missing answer."""
+    names = spec.raw_columns()
+    cells = files.read_csv_columns(spark, paths, names)
+    return cells.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in names])
+
+
 def read_waves(
     spark: SparkSession,
     folder: str,
@@ -133,12 +140,7 @@ def read_waves(
     if fmt == "parquet":
         return {s.year: spark.read.parquet(f"{base}/{wave_table_name(s.year)}.parquet") for s in specs}
     if fmt == "csv":
-        waves = {}
-        for spec in specs:
-            path, names = f"{base}/{wave_table_name(spec.year)}.csv", spec.raw_columns()
-            cells = files.read_csv_columns(spark, path, names)
-            waves[spec.year] = cells.select(*[F.nullif(F.col(n), F.lit("")).alias(n) for n in names])
-        return waves
+        return {s.year: read_exports(spark, f"{base}/{wave_table_name(s.year)}.csv", s) for s in specs}
     raise ValueError(f"unknown wave format {fmt!r}")
 
 
