@@ -145,11 +145,12 @@ FORMS = (
     (b" spdx ", r"spdx license identifier (?:{})", 3, 1.0),
     (
         b" under ",
-        r"(?:licen[cs]ed|released|distributed|available|published|provided)"
-        r" under (?:the )?(?:terms of )?(?:the )?(?:{})(?: licen[cs]e)?",
+        r"(?:(?:licen[cs]ed|released|distributed|available|published|provided)"
+        r" under (?:the )?(?:terms of )?|under (?:the )?terms of )(?:the )?(?:{})(?: licen[cs]e)?",
         2,
         0.95,
     ),
+    (b" licen", r"licen[cs]e (?:is )?(?:{})", 2, 0.9),
     (b" licen", r"(?:{}) licen[cs]e", 1, 0.8),
 )
 #: The last form for names that have the word license themselves.
@@ -157,6 +158,24 @@ FULL_NAME = r"(?:{})"
 #: Keywords of such names that also have a way of writing without a word in "licen".
 ALONE = ("apache", "unlicense", "mulan", "cecill", "unicode")
 
+#: Identifiers that are a notice without any word around them: label, keyword and pattern.
+IDENTIFIERS = r"""
+gpl-2 | gpl | gpl v?2(?: 0)?(?: or later| only)?
+gpl-3 | gpl | gpl v?3(?: 0)?(?: or later| only)?
+lgpl-2.1 | lgpl | lgpl v?2 1(?: or later| only)?
+lgpl-3 | lgpl | lgpl v?3(?: 0)?(?: or later| only)?
+agpl-3 | agpl | agpl v?3(?: 0)?(?: or later| only)?
+bsd-2 | bsd | bsd 2 clause
+bsd-3 | bsd | bsd 3 clause
+mpl-2 | mpl | mpl 2 0
+cc-by | cc | cc by [1234] 0
+cc-by-sa | cc | cc by sa(?: [1234] 0)?
+cc-by-nd | cc | cc by nd(?: [1234] 0)?
+cc-by-nc | cc | cc by nc [1234] 0
+cc-by-nc-sa | cc | cc by nc sa(?: [1234] 0)?
+cc-by-nc-nd | cc | cc by nc nd(?: [1234] 0)?
+"""
+
 #: Texts of licenses and notices that don't need a name: label, keyword, pattern, priority, confidence.
 TEXTS = (
     ("mit", b"permission", r"permission is hereby granted free of charge to any person obtaining a copy", 4, 1.0),
@@ -175,10 +194,17 @@ TEXTS = (
     ("copyright", b"copyright", r"copyright (?:c )?(?:19|20)[0-9][0-9]", 0, 0.4),
 )
 
+_IDENTIFIERS = [tuple(line.split(" | ")) for line in IDENTIFIERS.strip().splitlines()]
+
 #: A text without any of these has no detection.
-_SIGNS = (*(near for near, *_ in FORMS), *(b" " + k.encode() for k in ALONE), *(b" " + t[1] for t in TEXTS))
+_SIGNS = tuple(
+    dict.fromkeys(
+        [near for near, *_ in FORMS]
+        + [b" " + word.encode() for word in (*ALONE, *(keyword for _, keyword, _ in _IDENTIFIERS))]
+        + [b" " + text[1] for text in TEXTS]
+    )
+)
 
-#: The word number of a detection's start is the number of spaces before it.
 _NOT_WORDS = bytes(c for c in range(128) if not (48 <= c <= 57 or 97 <= c <= 122 or 65 <= c <= 90))
 _TO_WORDS = bytes.maketrans(
     _NOT_WORDS + bytes(range(65, 91)), b" " * len(_NOT_WORDS) + bytes(range(97, 123))
@@ -196,7 +222,8 @@ def license_rules() -> list[Rule]:
             pattern = re.compile(rf"(?<= ){form.format(name)}(?= )".encode())
             words = tuple(b" " + k.encode() for k in keywords.split("/"))
             rules.append(Rule(label, words, near, pattern, priority, confidence))
-    for label, keyword, text, priority, confidence in TEXTS:
+    identifiers = [(label, keyword.encode(), name, 1, 0.8) for label, keyword, name in _IDENTIFIERS]
+    for label, keyword, text, priority, confidence in (*TEXTS, *identifiers):
         pattern = re.compile(rf"(?<= ){text}(?= )".encode())
         rules.append(Rule(label, (b" " + keyword,), b" ", pattern, priority, confidence))
     return rules
@@ -207,13 +234,25 @@ def only_words(text: bytes) -> bytes:
     return b" " + b"".join(w + b" " for w in text.translate(_TO_WORDS).split(b" ") if w)
 
 
+class WordNumbers:
+    """Tells how many spaces are before a place of a text; places are asked for in order, so each is counted once."""
+
+    def __init__(self, text: bytes):
+        self.text, self.place, self.spaces = text, 0, 0
+
+    def before(self, place: int) -> int:
+        self.spaces += self.text.count(b" ", self.place, place)
+        self.place = place
+        return self.spaces
+
+
 def phrase_places(text: bytes) -> list[tuple[str, int, int]]:
     """Every place of the standard phrases: label, first word and the word after."""
     found = []
     for phrase, label in PHRASES:
-        at = text.find(b" " + phrase + b" ")
+        at, numbers = text.find(b" " + phrase + b" "), WordNumbers(text)
         while at >= 0:
-            start = text.count(b" ", 0, at)
+            start = numbers.before(at)
             found.append((label, start, start + phrase.count(b" ") + 1))
             at = text.find(b" " + phrase + b" ", at + 1)
     return found
@@ -239,13 +278,14 @@ def detections(text: bytes, rules: list[Rule]) -> list[tuple[str, int, int, floa
     kept: list[tuple[str, int, int, float]] = []
     # By place, the longest first: all that can hold a detection come before it.
     around: list[tuple[int, int]] = []
+    numbers = WordNumbers(text)
     for start, end, priority, rule in sorted(found, key=lambda d: d[:3]):
         stop = -end
         around = [(s, p) for s, p in around if s > start]
         if any(s >= stop and p <= priority for s, p in around):
             continue
         around.append((stop, priority))
-        first = text.count(b" ", 0, start) - 1
+        first = numbers.before(start) - 1
         kept.append((rule.label, first, first + text.count(b" ", start, stop) + 1, rule.confidence))
     return kept
 

@@ -292,3 +292,24 @@ def test_pipeline_keeps_one_of_each_group(spark, case):
             assert Counter(r.text or "" for r in kept.collect()) == Counter({t or "" for _, t in rows})
     out = corpus_pipeline.run(spark, folder)
     assert {"doc_id", "text", "token_ids", "restored"} <= set(out.columns) and out.where("not restored").isEmpty()
+
+
+def test_short_notices():
+    rules = licenses.license_rules()
+    for text, label in (
+        ("License: MIT", "mit"),
+        ("GPL-3.0-or-later", "gpl-3"),
+        ("BSD-3-Clause", "bsd-3"),
+        ("CC BY-SA 4.0", "cc-by-sa"),
+        ("under the terms of the GNU GPL v3", "gpl-3"),
+        ("submit license", None),
+        ("please cc by mail", None),
+    ):
+        assert {d[0] for d in licenses.detections(licenses.only_words(text.encode()), rules)} == ({label} - {None}), text
+
+
+def test_word_numbers_of_many_notices():
+    text = licenses.only_words(b"Under the MIT license. License: MIT, " * 500)
+    assert [p[1] for p in licenses.phrase_places(text)] == list(range(0, 3000, 6))
+    assert all(text.split()[start:stop][-1] in (b"license", b"mit") for _, start, stop, _ in
+               licenses.detections(text, licenses.license_rules()))
