@@ -82,6 +82,20 @@ def test_limit_of_item_sets_is_exact(spark, n):
     assert ("a", "c") not in got
 
 
+def some_baskets(n):
+    """Baskets made up for the test: items of low numbers are common, and most baskets differ."""
+    return [sorted({f"i{i * j % 17 % (2 + j):02}" for j in range(1, 13)}) for i in range(n)]
+
+
+def test_item_sets_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("basketgraph.operators.item_sets.BLOCK", 50)
+    baskets = some_baskets(600)
+    got = frequent_sets(spark.createDataFrame([(b,) for b in baskets], "items array<string>"), "0.3").collect()
+    want = plain_sets(baskets, 180)
+    assert max(map(len, want)) > 2
+    assert_same_rows([(";".join(r["items"]), r["baskets"]) for r in got], [(";".join(s), n) for s, n in want.items()])
+
+
 def test_no_baskets(spark):
     none = spark.createDataFrame([], "id long, items array<string>")
     assert frequent_sets(none).collect() == []
