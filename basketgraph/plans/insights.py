@@ -12,7 +12,7 @@ from basketgraph.operators.recommend import recommendations
 from basketgraph.operators.spellings import alike_spellings
 from basketgraph.plans import survey
 from basketgraph.session import saved
-from basketgraph.sources.waves import read_harmonized
+from basketgraph.sources.waves import SURVEY_YEARS, read_harmonized
 
 
 def frequent_item_sets(spark: SparkSession, folder: str, least_share: float | str = "0.01") -> DataFrame:
@@ -25,8 +25,8 @@ def frequent_item_sets(spark: SparkSession, folder: str, least_share: float | st
 
 def respondent_recommendations(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """What to learn next: the ``k`` items that a sheet does not name and that are closest to all it names."""
-    closeness = survey.survey_pair_closeness(spark, folder)
-    return recommendations(survey.respondent_baskets(spark, folder), closeness, k)
+    baskets = saved(survey.respondent_baskets(spark, folder), "respondent-baskets")
+    return recommendations(baskets, survey.basket_closeness(baskets, SURVEY_YEARS), k)
 
 
 def alias_suggestions(spark: SparkSession, folder: str) -> DataFrame:

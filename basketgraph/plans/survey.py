@@ -367,13 +367,17 @@ def pair_closeness(
     cells are tokenized, cleaned and aliased as in the survey jobs. Returns
     ``src, dst, y<period>..., total, closeness``.
     """
-    bk = B.baskets(responses, fields, keys, drop_empty=False)
+    return basket_closeness(B.baskets(responses, fields, keys, drop_empty=False), periods, period_col)
+
+
+def basket_closeness(baskets: DataFrame, periods: list[int] | tuple[int, ...], period_col: str = "year") -> DataFrame:
+    """The scored pair table of baskets that are made already: ``src, dst, y<period>..., total, closeness``."""
     # Items and pairs are told apart by a flag the aggregate computes, not by a
     # filter on the ``dst`` key: a key filter would be pushed below the
     # aggregate into each branch, leaving three different scans, while a flag
     # filter leaves one shuffle that the edge and both item sides reuse.
     both = (
-        B.items_and_pairs(bk, keys)
+        B.items_and_pairs(baskets, [period_col])
         .where(F.col("src").isNotNull())
         .groupBy("src", "dst")
         .agg(*C.period_counts(period_col, periods), F.max(F.col("dst").isNull()).alias("_item"))

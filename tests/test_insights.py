@@ -96,6 +96,19 @@ def test_item_sets_of_many_blocks(spark, monkeypatch):
     assert_same_rows([(";".join(r["items"]), r["baskets"]) for r in got], [(";".join(s), n) for s, n in want.items()])
 
 
+def test_recommendations_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr("basketgraph.operators.recommend.BLOCK", 50)
+    monkeypatch.setattr("basketgraph.operators.recommend.SCORES", 100)
+    baskets = list(enumerate(some_baskets(300)))
+    pairs = [(f"i{a:02}", f"i{b:02}", (a * b % 7 + 1) / 8) for a in range(20) for b in range(a + 1, 20)]
+    got = recommendations(
+        spark.createDataFrame(baskets, "id long, items array<string>"),
+        spark.createDataFrame(pairs, "src string, dst string, closeness double"),
+        3,
+    )
+    assert_same_rows(got.collect(), plain_recommendations(baskets, pairs, 3))
+
+
 def test_no_baskets(spark):
     none = spark.createDataFrame([], "id long, items array<string>")
     assert frequent_sets(none).collect() == []
