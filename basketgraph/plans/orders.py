@@ -32,6 +32,9 @@ ORDER_YEARS: tuple[int, ...] = (1995, 1996, 1997)
 # Attributes of a part that become items of the attribute graph.
 PART_ATTRIBUTES: tuple[str, ...] = ("p_brand", "p_type", "p_name")
 
+# Line items for each task of the joins, so that more lines make more tasks, not larger ones.
+LINES_PER_TASK = 250_000
+
 
 def _year_cols(years: Sequence[int]) -> list[str]:
     return [f"y{y}" for y in years]
@@ -54,12 +57,18 @@ def dated_orders(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_
     ).where(F.col("year").isin(list(years)))
 
 
+def tasks_for(lines: DataFrame) -> int:
+    """How many tasks share the joins of these line items."""
+    return lines.count() // LINES_PER_TASK + 1
+
+
 def order_lines(spark: SparkSession, folder: str, years: Sequence[int] = ORDER_YEARS) -> DataFrame:
     """``order, year, part`` for every line item of a dated order."""
     lines = read_table(spark, folder, "lineitem").select(
         F.col("l_orderkey").alias("order"), F.col("l_partkey").alias("part")
     )
-    return dated_orders(spark, folder, years).join(lines, "order")
+    tasks = tasks_for(lines)
+    return dated_orders(spark, folder, years).repartition(tasks, "order").join(lines.repartition(tasks, "order"), "order")
 
 
 def attribute_items(
@@ -73,9 +82,12 @@ def attribute_items(
         F.col("p_partkey").alias("part"), *attributes
     )
     values = F.explode(F.array(*[F.col(a).cast("string") for a in attributes]))
+    tasks = tasks_for(read_table(spark, folder, "lineitem"))
     return (
         order_lines(spark, folder, years)
-        .join(parts, "part")
+        .repartition(tasks, "part")
+        .join(parts.repartition(tasks, "part"), "part")
+        .repartition(tasks, "order")
         .select("order", "year", values.alias("item"))
         .where(F.col("item").isNotNull())
         .dropDuplicates(["order", "year", "item"])

@@ -317,6 +317,21 @@ def test_order_pairs_join_one_exchange_that_can_be_split(spark):
     assert "ReusedExchange" in final and final.count("ENSURE_REQUIREMENTS") >= 1
 
 
+def test_more_line_items_make_more_tasks(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(orders, "LINES_PER_TASK", 4, raising=False)
+    tables = {
+        "orders": "select id o_orderkey, timestamp_ntz'1996-05-01 00:00:00' o_orderdate from range(20)",
+        "lineitem": "select id div 2 l_orderkey, id % 3 l_partkey from range(40)",
+        "part": "select id p_partkey, 'b' p_brand, 't' p_type, concat('n', id) p_name from range(3)",
+    }
+    for name, rows in tables.items():
+        spark.sql(rows).write.parquet(f"{tmp_folder}/{name}.parquet")
+    assert orders.attribute_items(spark, tmp_folder).rdd.getNumPartitions() == 11
+    got = {tuple(r) for r in orders.order_attribute_vertices(spark, tmp_folder).collect()}
+    holding = [len({i // 2 for i in range(40) if i % 3 == part}) for part in range(3)]
+    assert got == {(v, 0, n, 0, n) for v, n in [("b", 20), ("t", 20), *((f"n{p}", n) for p, n in enumerate(holding))]}
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_order_years_do_not_depend_on_the_time_zone(spark, tmp_folder, zone):
     rows = "select stack(4, 1L, '1994-12-31 23:59:59', 2L, '1995-01-01 00:00:00', 3L, '1997-12-31 23:59:59', 4L, '1998-01-01 00:00:00')"
