@@ -23,7 +23,7 @@ from basketgraph.operators import counting as C
 from basketgraph.operators import graph as G
 from basketgraph.operators.ordering import top_k
 from basketgraph.plans.survey import score_pairs
-from basketgraph.session import cut_lineage
+from basketgraph.session import cut_lineage, saved, shuffled_into
 from basketgraph.sources.tables import read_table
 
 # Order years that form the periods of the order graphs.
@@ -35,6 +35,9 @@ PART_ATTRIBUTES: tuple[str, ...] = ("p_brand", "p_type", "p_name")
 # Line items for each task of the joins, so that more lines make more tasks, not larger ones.
 LINES_PER_TASK = 250_000
 
+# Items for each task of the join that pairs the items of an order.
+ITEMS_PER_TASK = 500_000
+
 
 def _year_cols(years: Sequence[int]) -> list[str]:
     return [f"y{y}" for y in years]
@@ -117,8 +120,16 @@ def basket_pairs(items: DataFrame) -> DataFrame:
 
 
 def pair_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS) -> DataFrame:
-    """``src, dst, y<year>..., total``: orders per year holding both items."""
-    return C.edge_counts(basket_pairs(items), years, with_total=True)
+    """``src, dst, y<year>..., total``: orders per year holding both items.
+
+    The counts are written at once, by a join whose tasks grow in number with the
+    items, not in size.
+    """
+    items = cut_lineage(items)
+    spark = items.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, items.count() // ITEMS_PER_TASK + 1)
+    with shuffled_into(spark, tasks):
+        return saved(C.edge_counts(basket_pairs(items), years, with_total=True), "pairs")
 
 
 def item_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS, name: str = "id") -> DataFrame:
@@ -176,7 +187,7 @@ def part_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def part_adjacency(items: DataFrame) -> DataFrame:
     """Both directions of every part pair bought in one order."""
-    return G.adjacency(basket_pairs(items).select("src", "dst"), directed=False)
+    return G.adjacency(pair_table(items), directed=False)
 
 
 def part_vertices(items: DataFrame) -> DataFrame:

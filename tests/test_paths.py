@@ -317,6 +317,39 @@ def test_order_pairs_join_one_exchange_that_can_be_split(spark):
     assert "ReusedExchange" in final and final.count("ENSURE_REQUIREMENTS") >= 1
 
 
+def test_more_items_make_more_pair_tasks_and_a_large_order_is_split(spark, monkeypatch):
+    monkeypatch.setattr(orders, "ITEMS_PER_TASK", 50, raising=False)
+    rows = [(1, 1995, i) for i in range(400)] + [(o, 1996, i) for o in range(2, 402) for i in (3, 7)]
+    items = spark.createDataFrame(rows, "order long, year int, item long").repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    }
+    context, partitions = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+
+    def most_tasks(group, held):
+        for key, value in held.items():
+            spark.conf.set(key, value)
+        context.setJobGroup(group, "")
+        try:
+            got = {tuple(r) for r in orders.pair_table(items).collect()}
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+            for key in held:
+                spark.conf.unset(key)
+        assert got == {(a, b, 1, 400 * ((a, b) == (3, 7)), 0, 1 + 400 * ((a, b) == (3, 7))) for a in range(400) for b in range(a + 1, 400)}
+        tracker = context.statusTracker()
+        stages = [s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        return max(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+    whole = {**settings, "spark.sql.adaptive.skewJoin.enabled": "false"}
+    assert most_tasks("pairs, whole orders", whole) == 25
+    assert most_tasks("pairs, split orders", settings) > 25
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
+
+
 def test_more_line_items_make_more_tasks(spark, tmp_folder, monkeypatch):
     monkeypatch.setattr(orders, "LINES_PER_TASK", 4, raising=False)
     tables = {
