@@ -38,6 +38,9 @@ LINES_PER_TASK = 250_000
 # Items for each task of the join that pairs the items of an order.
 ITEMS_PER_TASK = 500_000
 
+# Pairs for each task of the joins that score or search them.
+PAIRS_PER_TASK = 1_000_000
+
 
 def _year_cols(years: Sequence[int]) -> list[str]:
     return [f"y{y}" for y in years]
@@ -126,12 +129,15 @@ def pair_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS) -> DataFram
     items, not in size.
     """
     items = cut_lineage(items)
-    spark = items.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, items.count() // ITEMS_PER_TASK + 1)
-    with shuffled_into(spark, tasks):
+    with shuffled_into(items.sparkSession, join_tasks(items, ITEMS_PER_TASK)):
         return saved(C.edge_counts(basket_pairs(items), years, with_total=True), "pairs")
 
 
+def join_tasks(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks share a join of these rows: more rows make more tasks, and no core is idle."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // rows_per_task + 1)
+
+
 def item_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS, name: str = "id") -> DataFrame:
     """``<name>, y<year>..., total``: orders per year holding each item."""
     return C.spread_by_period(
@@ -142,7 +148,10 @@ def item_table(items: DataFrame, years: Sequence[int] = ORDER_YEARS, name: str =
 def order_attribute_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Attribute pairs bought in the same orders: yearly counts, total and overlap coefficient."""
     items = cut_lineage(attribute_items(spark, folder))
-    return score_pairs(pair_table(items), item_table(items).select("id", "total"), "id")
+    pairs, totals = pair_table(items), saved(item_table(items).select("id", "total"), "item-totals")
+    # A brand is in pairs with most names. Spark can split its pairs, as both tables are exchanged right under the join.
+    with shuffled_into(spark, join_tasks(pairs, PAIRS_PER_TASK), split_above="16m"):
+        return saved(score_pairs(pairs, totals, "id"), "scored-pairs")
 
 
 def order_attribute_vertices(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import random
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
@@ -365,6 +365,38 @@ def test_more_line_items_make_more_tasks(spark, tmp_folder, monkeypatch):
     assert got == {(v, 0, n, 0, n) for v, n in [("b", 20), ("t", 20), *((f"n{p}", n) for p, n in enumerate(holding))]}
 
 
+def stages_by_tasks(spark, group, job):
+    """What ``job`` returns, and how many of the stages it ran had each number of tasks."""
+    context = spark.sparkContext
+    context.setJobGroup(group, "")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = job()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    return got, Counter(info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks)
+
+
+def test_more_pairs_make_more_tasks_that_score_them(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(orders, "PAIRS_PER_TASK", 40, raising=False)
+    tables = {
+        "orders": "select id o_orderkey, timestamp_ntz'1996-05-01 00:00:00' o_orderdate from range(300)",
+        "lineitem": "select id l_orderkey, id l_partkey from range(300)",
+        "part": "select id p_partkey, 'b' p_brand, 't' p_type, concat('n', id) p_name from range(300)",
+    }
+    for name, rows in tables.items():
+        spark.sql(rows).write.parquet(f"{tmp_folder}/{name}.parquet")
+    got, stages = stages_by_tasks(spark, "scores", lambda: orders.order_attribute_graph(spark, tmp_folder).collect())
+    names = [f"n{i}" for i in range(300)]
+    assert {tuple(r) for r in got} == {("b", "t", 0, 300, 0, 300, 1.0)} | {
+        (*sorted([v, n]), 0, 1, 0, 1, 1.0) for v in ("b", "t") for n in names
+    }
+    assert stages[601 // 40 + 1] >= 2, stages
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_order_years_do_not_depend_on_the_time_zone(spark, tmp_folder, zone):
     rows = "select stack(4, 1L, '1994-12-31 23:59:59', 2L, '1995-01-01 00:00:00', 3L, '1997-12-31 23:59:59', 4L, '1998-01-01 00:00:00')"
