@@ -176,7 +176,8 @@ def order_attribute_bfs(
     adj = G.adjacency(usable, directed=False)
     starts = spark.createDataFrame([(start,)], "id string")
     targets = spark.createDataFrame([(target,)], "id string")
-    return G.fewest_hop_paths(adj, starts, targets, undirected=True)
+    with shuffled_into(spark, join_tasks(pairs, PAIRS_PER_TASK)):
+        return saved(G.fewest_hop_paths(adj, starts, targets, undirected=True), "paths")
 
 
 def part_graph_edges(spark: SparkSession, folder: str) -> DataFrame:

@@ -397,6 +397,20 @@ def test_more_pairs_make_more_tasks_that_score_them(spark, tmp_folder, monkeypat
     assert stages[601 // 40 + 1] >= 2, stages
 
 
+def test_more_pairs_make_more_tasks_that_search_them(spark, tmp_folder, monkeypatch):
+    monkeypatch.setattr(orders, "PAIRS_PER_TASK", 40, raising=False)
+    tables = {
+        "orders": "select id o_orderkey, timestamp_ntz'1996-05-01 00:00:00' o_orderdate from range(300)",
+        "lineitem": "select id l_orderkey, id l_partkey from range(300)",
+        "part": "select id p_partkey, concat('Brand#', 1 + id % 2) p_brand, 't' p_type, concat('n', id) p_name from range(300)",
+    }
+    for name, rows in tables.items():
+        spark.sql(rows).write.parquet(f"{tmp_folder}/{name}.parquet")
+    got, stages = stages_by_tasks(spark, "search", lambda: orders.order_attribute_bfs(spark, tmp_folder).collect())
+    assert list(map(tuple, got)) == [(2, "Brand#1 -> t -> Brand#2")]
+    assert stages[602 // 40 + 1] >= 2, stages
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
 def test_order_years_do_not_depend_on_the_time_zone(spark, tmp_folder, zone):
     rows = "select stack(4, 1L, '1994-12-31 23:59:59', 2L, '1995-01-01 00:00:00', 3L, '1997-12-31 23:59:59', 4L, '1998-01-01 00:00:00')"
