respondent_recommendations: pick the best items without sorting all of them

Symptom: Scoring answer sheets took 137 s of Python CPU per input GB (0.08 GB of waves).
Evidence: For a block of 50,000 sheets and 158 items, sorting every sheet's scores took 0.37 of 0.86 s, though only five ranks are kept.
Fix: Each rank is one search for the largest score left. Equal scores still go to the smaller name, and a sheet with fewer items than ranks gets only those.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1506 -> 1244 s, shuffle 1.41 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 6741 -> 5026 s, shuffle 8.32 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 3.59 GB, longest task 145 -> 120 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 1 GB of input CPU 1520 -> 1331 s, shuffle 1.39 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 25 -> 27 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -73,9 +73,22 @@ def _best(baskets: pa.ChunkedArray, near: pa.Table, k: int) -> Iterator[tuple[np
             scores[held[item]] += row
         for item in known:
             scores[held[item], place[item]] = 0
-        # Equal scores keep the order of names.
         rounded = np.where(scores > 0, np.floor(scores * 10**DECIMALS + 0.5), -1)
-        order = np.argsort(-rounded, axis=1, kind="stable")[:, :k]
+        order = _largest(rounded, k)
         top = np.take_along_axis(scores, order, axis=1)
         rows, ranks = np.nonzero(top > 0)
         yield rows + start, ranks + 1, names[order[rows, ranks]], top[rows, ranks]
+
+
+def _largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the ``k`` largest scores of each row, best first; of equal scores the first counts.
+
+    ``scores`` are overwritten. Each rank is one search for the largest score left,
+    which for a few ranks costs far less than putting all scores in order.
+    """
+    rows = np.arange(len(scores))
+    order = np.empty((len(scores), min(k, scores.shape[1])), int)
+    for rank in range(order.shape[1]):
+        order[:, rank] = scores.argmax(axis=1)
+        scores[rows, order[:, rank]] = -np.inf
+    return order

@@ -135,6 +135,17 @@ def test_recommendations_of_repeated_sheets_and_ties(spark):
     assert_same_rows(got.collect(), want)
 
 
+def test_recommendations_of_fewer_items_than_asked_for(spark):
+    baskets = [(None, ["a"]), (1, ["a", "b", "c", "d"]), (2, []), (3, ["a", "b"])]
+    pairs = [("a", "b", 0.5), ("a", "c", 0.25), ("b", "c", 0.5)]
+    got = recommendations(
+        spark.createDataFrame(baskets, "id long, items array<string>"),
+        spark.createDataFrame(pairs, "src string, dst string, closeness double"),
+        9,
+    )
+    assert_same_rows(got.collect(), [(None, 1, "b", 0.5), (None, 2, "c", 0.25), (3, 1, "c", 0.75)])
+
+
 def test_alike_spellings(spark):
     names = ["Node.js", "nodejs", "NodeJS", "C", "C#", "C++", "Visual Studio", "Visual Studio Code", "Code", "--", "IBM DB2", "DB2 / IBM", "a a b", "a b"]
     spellings = spark.createDataFrame([(t, n) for t in ("x", "y") for n in names], "type string, raw string")
