item_trends: read the survey once and find a cell's items once

Symptom: Item shares per year took 937 s of task time per input GB (0.08 GB of waves).
Evidence: Two stages of 41 and 36 s each read and tokenized every sheet, one for the items and one for the totals of a field, as the filter on the name was pushed below the aggregate. Within a stage, a cell's items were computed again for each use.
Fix: A flag that the aggregate computes tells totals from items, so both come from one aggregate. Each cell is a row of its own before it is tokenized.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1605 -> 639 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.25 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8948 -> 2607 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.51 GB, longest task 71 -> 39 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1525 -> 579 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.24 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -42,9 +42,10 @@ def spread_by_period(
     period_col: str = "year",
     weight: str | None = None,
     with_total: bool = False,
+    more: Sequence[Column] = (),
 ) -> DataFrame:
-    """Group by ``keys`` with one count column per period, ``y<period>``."""
-    out = df.groupBy(*keys).agg(*period_counts(period_col, periods, weight))
+    """Group by ``keys`` with one count column per period, ``y<period>``, and ``more`` aggregates after them."""
+    out = df.groupBy(*keys).agg(*period_counts(period_col, periods, weight), *more)
     if with_total:
         out = out.withColumn("total", period_total([period_column(p) for p in periods]))
     return out

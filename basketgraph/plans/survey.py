@@ -9,7 +9,7 @@ shuffled, and years are spread into columns in the same aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketgraph.functions.scores import DISTANCE_SCALE, distance, overlap_coefficient
@@ -62,18 +62,20 @@ def item_trends(spark: SparkSession, folder: str) -> DataFrame:
     the earliest, null if there are not two.
     """
     sheets = read_harmonized(spark, folder)
-
-    def answers(field: str) -> Column:
-        """The distinct items that a sheet names in a field and, if there are any, one row without a name."""
-        items = F.array_distinct(cell_tokens(field))
-        marked = F.when(F.size(items) > 0, F.array_append(items, F.lit(None))).otherwise(items)
-        return F.transform(marked, lambda item: F.struct(F.lit(field).alias("type"), item.alias("name")))
-
-    rows = sheets.select("year", F.inline(F.concat(*map(answers, FIELDS))))
-    counts = C.spread_by_period(rows, ["name", "type"], SURVEY_YEARS, "year")
-    totals = counts.where("name is null").select("type", *[F.col(c).alias(f"all_{c}") for c in YEAR_COLS])
+    # One row for each cell, so that one expression finds the tokens of every field.
+    fields = F.array(*[F.struct(F.lit(f).alias("type"), F.col(f).alias("cell")) for f in FIELDS])
+    cells = sheets.select("year", F.inline(fields))
+    answers = cells.select("year", "type", F.array_distinct(cell_tokens("cell")).alias("names"))
+    # A cell with any items gives one more row, without a name, that counts the sheet as answering.
+    marked = F.when(F.size("names") > 0, F.array_append("names", F.lit(None)))
+    rows = answers.select("year", "type", F.explode(marked).alias("name"))
+    # Items and totals are told apart by a flag the aggregate computes: a filter on the
+    # name would be pushed below it, and each side would read and tokenize the waves.
+    total = F.max(F.col("name").isNull()).alias("_total")
+    counts = C.spread_by_period(rows, ["name", "type"], SURVEY_YEARS, "year", more=[total])
+    totals = counts.where("_total").select("type", *[F.col(c).alias(f"all_{c}") for c in YEAR_COLS])
     shares = {f"share{c[1:]}": F.try_divide(c, f"all_{c}") for c in YEAR_COLS}
-    trends = counts.where("name is not null").join(totals, "type").select(
+    trends = counts.where("not _total").join(totals, "type").select(
         "name", "type", *[share.alias(name) for name, share in shares.items()]
     )
     known = F.filter(F.array(*shares), lambda share: share.isNotNull())

@@ -221,9 +221,27 @@ def test_no_python_evaluation_in_survey_plan(spark, sf_dir):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("name", ["survey_pair_closeness", "survey_to_scored_graph"])
-def test_scored_survey_jobs_read_each_wave_once(spark, sf_dir, name):
-    """Items, pairs and both endpoint sides come from one shared aggregate.
+def test_trends_of_odd_sheets(spark, tmp_folder):
+    from basketgraph.plans import survey
+
+    waves = {
+        2017: ([(1, "Go", None, "", "NA", " ; ")], W17),
+        2018: ([(2, "Go;Go; C", None, None, None, None, None)] * 2 + [(3, "C", None, None, None, None, "NA")], W18),
+        2019: ([(4, "NA", "C", None, None, None, None, None), (4, None, None, None, None, None, None, None)], W19),
+    }
+    for year, (rows, schema) in waves.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_folder}/wave_{year}.parquet")
+    want = [
+        ("Go", "language", 1.0, 2 / 3, None, 2 / 3 - 1),
+        ("C", "language", 0.0, 1.0, None, 1.0),
+        ("C", "database", None, None, 1.0, None),
+    ]
+    assert_same_rows(survey.item_trends(spark, tmp_folder).collect(), want)
+
+
+@pytest.mark.parametrize("name", ["survey_pair_closeness", "survey_to_scored_graph", "item_trends"])
+def test_survey_jobs_read_each_wave_once(spark, sf_dir, name):
+    """Items, pairs and both endpoint sides, or items and their totals, come from one shared aggregate.
 
     The waves are scanned once, and the two generators that turn sheets into
     tokens and pairs appear once in the final plan, not once per side.
