closest_items: split and clean each answer sheet once, not cell by cell

Symptom: closest_items took 559 s of task time per input GB (0.08 GB of waves), 528 of it JVM CPU; every job on baskets makes them the same way.
Evidence: Making the baskets of one year's 400,000 sheets took 10 s of CPU, of which reading took 1 to 2. Each of six cells was split by a regular expression, filtered and renamed on its own, and the basket was sorted by an interpreted comparison.
Fix: The cells are joined first, split at plain semicolons, trimmed and cleaned together, and sorted with sort_array. Other delimiters are still split cell by cell.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 760 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 4494 -> 3428 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 68 -> 50 s, peak JVM execution memory of a task 68 -> 102 MB; with hot keys, at 1 GB of input CPU 851 -> 728 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Separator between answers: a semicolon with any white space around it.
-DELIMITER = r"\s*;\s*"
+SEPARATOR = ";"
+DELIMITER = rf"\s*{SEPARATOR}\s*"
 
 # Answers that mean "no answer"; the empty token is always dropped as well.
 SENTINELS: tuple[str, ...] = ("NA", "N/A", "Other(s):")
@@ -107,12 +108,16 @@ def basket(
     ``order="first_seen"`` keeps each item at its first position across the
     cells in the given order.
     """
-    tokens = F.concat(
-        *[cell_tokens(c, delimiter=delimiter, sentinels=sentinels, aliases=aliases) for c in cells]
-    )
-    distinct = F.array_distinct(tokens)
+    if delimiter == DELIMITER:
+        # The cells become one text first, so that a sheet is split and cleaned once, not cell by cell.
+        sheet = F.concat_ws(SEPARATOR, *cells)
+        tokens = F.transform(F.split(sheet, SEPARATOR), strip_whitespace)
+    else:
+        tokens = F.concat(*[split_cell(c, delimiter) for c in cells])
+    answers = F.array_except(tokens, F.array(*[F.lit(s) for s in [*sentinels, ""]]))
+    distinct = F.array_distinct(canonical_tokens(answers, aliases or {}))
     if order == "sorted":
-        return F.array_sort(distinct)
+        return F.sort_array(distinct)
     if order == "first_seen":
         return distinct
     raise ValueError(f"unknown basket order {order!r}")

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketgraph.functions.counts import parse_count
 from basketgraph.functions.scores import closeness_by_period, closeness_overall, distance
+from basketgraph.functions.tokens import basket, cell_tokens
 from basketgraph.operators import baskets as B
 from basketgraph.operators import counting as C
 from basketgraph.operators import store as S
@@ -104,6 +106,19 @@ def test_basket_of_n_items_gives_all_pairs(spark):
     assert B.pairs(B.baskets(df, ["f"])).where("src >= dst").count() == 0
 
 
+def test_sheet_is_split_once_and_like_its_cells(spark):
+    # Invented cells: missing, blank, padded, repeated over cells, and with separators at their ends.
+    first = [None, "", " ", "NA", " NA ;x", "\tGo ;\n C;;", "HTML;HTML/CSS", "a\x0b;\x0bc\f; d e ;N/A", "b;a;b"]
+    second = [None, "b; HTML ", ";Other(s):;Linux Desktop;;a", ";"]
+    df = spark.createDataFrame([(a, b) for a in first for b in second], "a string, b string")
+    cells = F.concat(cell_tokens("a"), cell_tokens("b"))
+    got = df.select("a", "b", basket(["a", "b"]).alias("sorted"), basket(["a", "b"], order="first_seen").alias("seen"))
+    want = df.select("a", "b", F.array_sort(F.array_distinct(cells)), F.array_distinct(cells))
+    assert list(map(tuple, got.collect())) == list(map(tuple, want.collect()))
+    plan = df.select(basket(["a", "b"]).alias("items"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_token_order_does_not_change_counts(spark):
     a = spark.createDataFrame([(1, 2019, "b;a;c")], "Respondent long, year int, f string")
     b = spark.createDataFrame([(1, 2019, "c;b;a")], "Respondent long, year int, f string")
