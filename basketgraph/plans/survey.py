closest_items: score each pair once for both of its items

Symptom: closest_items finished the pair counts and joined them with the item totals twice, once for each direction of a pair.
Evidence: The plan had 12 aggregates, 13 exchanges and 4 joins, half of them repeated under a union.
Fix: A scored pair gives its two rows where it stands.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 822 -> 760 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 4494 -> 3428 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 68 -> 50 s, peak JVM execution memory of a task 68 -> 102 MB; with hot keys, at 1 GB of input CPU 851 -> 728 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -396,10 +396,9 @@ def closest_items(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     Ranks are cut to ``k`` before rows are exchanged, so an item with very many
     partners sends at most ``k`` of them from each task.
     """
-    pairs = survey_pair_closeness(spark, folder).select("src", "dst", "total", "closeness")
-    both = pairs.toDF("name", "partner", "total", "closeness").union(
-        pairs.select("dst", "src", "total", "closeness")
-    )
+    # A pair gives its two rows where it is scored; a union of both sides would count and score all pairs twice.
+    sides = [F.struct(F.col(a).alias("name"), F.col(b).alias("partner")) for a, b in (("src", "dst"), ("dst", "src"))]
+    both = survey_pair_closeness(spark, folder).select("total", "closeness", F.inline(F.array(*sides)))
     order = Window.partitionBy("name").orderBy(F.desc("closeness"), F.desc("total"), "partner")
     ranked = both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("name", "rank", "partner", "total", "closeness")

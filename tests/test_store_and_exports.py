@@ -69,7 +69,11 @@ def test_closest_items_agree_with_sorting_every_pair(spark, small_dir):
         sides.setdefault(r.src, []).append((-r.closeness, -r.total, r.dst.encode()))
         sides.setdefault(r.dst, []).append((-r.closeness, -r.total, r.src.encode()))
     want = {(n, i + 1, p[2].decode(), -p[1], -p[0]) for n, all_ in sides.items() for i, p in enumerate(sorted(all_)[:10])}
-    assert set(map(tuple, survey.closest_items(spark, small_dir).collect())) == want
+    closest = survey.closest_items(spark, small_dir)
+    assert set(map(tuple, closest.collect())) == want
+    # Pairs meet the totals of their two items once, not once more for the other direction.
+    final = closest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("Join [") == 2
 
 
 def test_small_distinct_counts_are_exact(spark, small_dir):
